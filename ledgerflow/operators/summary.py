@@ -31,11 +31,11 @@ def category_totals(tx: DataFrame, with_min: bool = False) -> DataFrame:
     return tx.groupBy("tx_date", "category").agg(*aggs)
 
 
-def category_summary(tx: DataFrame, with_min: bool = False) -> DataFrame:
+def category_summary(tx: DataFrame, with_min: bool = False, ordered: bool = True) -> DataFrame:
     """Daily category summary: total, count, exact half-up average, maximum.
 
-    Outliers are included.  Rows come ordered by date, total descending,
-    then category.
+    Outliers are included.  With ``ordered`` rows come ordered by date, total
+    descending, then category; writers pass ``ordered=False`` to skip the sort.
     """
     t = category_totals(tx, with_min)
     cols = [
@@ -48,7 +48,10 @@ def category_summary(tx: DataFrame, with_min: bool = False) -> DataFrame:
     ]
     if with_min:
         cols.append("min_amount")
-    return t.select(*cols).orderBy(
+    out = t.select(*cols)
+    if not ordered:
+        return out
+    return out.orderBy(
         "summary_date", F.desc("total_amount"), F.asc_nulls_last("category")
     )
 
