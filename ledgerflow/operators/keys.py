@@ -44,7 +44,7 @@ def loadable_candidates(clean: DataFrame, gate: DataFrame) -> DataFrame:
         .select("run_date")
     )
     ok = gate.where(F.col("passed")).select("run_date").join(blocked, "run_date", "left_semi")
-    return clean.join(ok, "run_date", "left_semi")
+    return clean.join(ok, "run_date", "left_semi").select(*clean.columns)
 
 
 def select_new_transactions(
@@ -60,7 +60,7 @@ def select_new_transactions(
     deduplicated on the key first, so no side is skewed.
     """
     first = first_wins(candidates, "tx_id", order)
-    new = first.join(stored.select("tx_id"), "tx_id", "left_anti")
+    new = first.join(stored.select("tx_id"), "tx_id", "left_anti").select(*candidates.columns)
     return new.withColumn("ingested_at", utc_time_on(F.col("run_date"), load_hour))
 
 

@@ -168,7 +168,7 @@ def run_dates(
 
     def select_rows():
         clean = V.clean_columns(b.validated.where(V.is_clean()))
-        candidates = clean.join(b.completed, "run_date", "left_semi")
+        candidates = clean.join(b.completed, "run_date", "left_semi").select(*clean.columns)
         new = K.select_new_transactions(
             candidates, wh.read("transactions"), ("run_date", "ingest_seq"), opts.load_hour
         )

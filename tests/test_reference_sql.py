@@ -1,14 +1,18 @@
-"""Each read-only job against its DuckDB reference SQL on the test tables."""
+"""Each job against its DuckDB reference SQL on the test tables."""
 
 import pytest
 
-from ledgerflow.plans import batch_jobs
-from ledgerflow.plans import reference_sql
+from ledgerflow.plans import batch_jobs, reference_sql, sink_jobs
 
 from .conftest import data_dir
 from .helpers import assert_same_rows, duck, duck_rows, spark_rows
 
-JOBS = [n for n in reference_sql.names() if hasattr(batch_jobs, n)]
+
+def job(name):
+    return getattr(batch_jobs, name, None) or getattr(sink_jobs, name)
+
+
+JOBS = [n for n in reference_sql.names() if hasattr(batch_jobs, n) or hasattr(sink_jobs, n)]
 ORDERED = {"recent_anomalies", "dq_trend", "revenue_share_history", "category_summary", "revenue_share"}
 
 
@@ -16,6 +20,6 @@ ORDERED = {"recent_anomalies", "dq_trend", "revenue_share_history", "category_su
 @pytest.mark.parametrize("name", JOBS)
 def test_job_matches_reference_sql(spark, name, dataset):
     folder = data_dir(dataset)
-    got = spark_rows(getattr(batch_jobs, name)(spark, folder))
+    got = spark_rows(job(name)(spark, folder))
     want = duck_rows(duck(folder), reference_sql.load(name))
     assert_same_rows(got, want, ordered=name in ORDERED)
