@@ -227,3 +227,13 @@ def backfill_resume(spark: SparkSession, folder: str, stop_after_steps: int = 4)
     D.run_until_stopped(D.backfill, wh, incoming, catalog, D.RunOptions(max_steps=stop_after_steps))
     D.backfill(wh, incoming, catalog)
     return wh.read("transactions")
+
+
+def payload_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bind partner JSON-lines payloads; malformed lines go to the payload quarantine table."""
+    from ledgerflow.sources.payloads import ingest_payloads
+
+    wh = open_warehouse(spark, folder)
+    good, bad = ingest_payloads(T.payload_lines(spark, folder))
+    wh.replace_partitions("payload_quarantine", bad)
+    return good
