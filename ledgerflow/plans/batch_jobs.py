@@ -160,3 +160,15 @@ def warehouse_day_scan(spark: SparkSession, folder: str, day=None) -> DataFrame:
     if day is None:
         day = T.latest_date(tx)
     return T.day_slice(tx, day)
+
+
+SYNTHETIC_RUN_DATE = "2025-04-30"
+
+
+def synthetic_outlier_batch(
+    spark: SparkSession, folder: str, n: int = 500, run_date=SYNTHETIC_RUN_DATE, seed: int = 42
+) -> DataFrame:
+    """A seeded synthetic daily batch with about 2% planted outliers, drawn from the catalog."""
+    from ledgerflow.sources.synthetic import synthetic_batch
+
+    return synthetic_batch(spark, T.merchant_catalog(spark, folder), n, run_date, seed)

@@ -29,10 +29,16 @@ def _string(value: Column) -> Column:
     return F.when(_type_of(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def _user_id(value: Column) -> Column:
+def _user_id(value: Column, raw_token: Column) -> Column:
+    """A JSON integer or an all-digit string, in int range.
+
+    The variant normalises 12.0 to an integral decimal, so the raw token
+    text decides whether the number was written as an integer.
+    """
     t = _type_of(value)
     as_text = F.try_variant_get(value, "$", "string")
-    is_int = t.isin(*_INT_TYPES) | t.rlike(r"^DECIMAL\([0-9]+,0\)$")
+    is_number = t.isin(*_INT_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    is_int = is_number & raw_token.rlike(r"^-?[0-9]+$")
     return (
         F.when(is_int, F.try_variant_get(value, "$", "int"))
         .when((t == "STRING") & as_text.rlike(_PLAIN_INTEGER), as_text.try_cast(IntegerType()))
@@ -81,7 +87,7 @@ def bind_lines(parsed: DataFrame) -> DataFrame:
         "file_name",
         "line_no",
         _string(get("tx_id")).alias("tx_id"),
-        _user_id(get("user_id")).alias("user_id"),
+        _user_id(get("user_id"), F.get_json_object("payload", "$.user_id")).alias("user_id"),
         _amount(get("amount")).alias("amount"),
         F.coalesce(_string(get("currency")), F.lit(S.DEFAULT_CURRENCY)).alias("currency"),
         _string(get("merchant")).alias("merchant"),
