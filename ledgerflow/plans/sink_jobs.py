@@ -1,10 +1,10 @@
 """Jobs that write: landing, quarantine, loads, upserts, exports and whole daily runs.
 
 Each job takes a SparkSession and the folder holding the input tables.  It
-sets up a fresh warehouse in a new folder under the session's checkpoint
-directory (a shared folder on a cluster), adopts the stored tables it needs
-from the input folder, performs its writes and returns what it wrote or the
-table read back.
+opens a fresh warehouse in a new folder under the session's checkpoint
+directory (a shared folder on a cluster) on top of the stored tables of the
+input folder, which it reads but never copies or changes, performs its
+writes and returns what it wrote or the table read back.
 """
 
 from __future__ import annotations
@@ -37,12 +37,9 @@ _ADOPT = {
 
 
 def open_warehouse(spark: SparkSession, folder: str, adopt: tuple[str, ...] = (), root: str | None = None) -> W.Warehouse:
-    """A warehouse at ``root`` (default: a new scratch folder) seeded with stored tables."""
-    wh = W.Warehouse(spark, root or W.scratch_root(spark))
-    for name in adopt:
-        wh.adopt(name, T.read_table(spark, folder, _ADOPT[name]))
-    wh.bootstrap()
-    return wh
+    """A warehouse at ``root`` (default: a new scratch folder) built on stored tables of ``folder``."""
+    base = {name: T.read_table(spark, folder, _ADOPT[name]) for name in adopt}
+    return W.Warehouse(spark, root or W.scratch_root(spark), base)
 
 
 def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,8 +151,9 @@ def touched_dates_resummary(spark: SparkSession, folder: str, as_of=RESUMMARY_AS
 
 
 def warehouse_bootstrap(spark: SparkSession, folder: str) -> DataFrame:
-    """Create every warehouse table when absent, adopting the stored tables; lists them."""
+    """Create every warehouse table when absent, on top of the stored tables; lists them."""
     wh = open_warehouse(spark, folder, tuple(_ADOPT))
+    wh.bootstrap()
     rows = []
     for name, (schema, part) in W.TABLES.items():
         rows.append((name, part, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)))

@@ -78,12 +78,23 @@ def fresh_ids(df: DataFrame, key: str, existing_ids: DataFrame, salt: str) -> Da
     return j.withColumn("id", F.when(F.col("_hit"), second).otherwise(F.col("_id1"))).drop("_id1", "_used", "_hit")
 
 
+APPEND_ONLY = frozenset({"transactions", "anomalies"})
+
+
 class Warehouse:
-    """A set of typed, date-partitioned Parquet tables under one root folder."""
+    """A set of typed, date-partitioned Parquet tables under one root folder.
+
+    ``base`` optionally maps table names to existing, read-only tables that
+    the warehouse builds on without copying them: an append-only table reads
+    as base plus its own rows; a keyed table reads its own partitions and
+    the base rows of every other partition value, so a rewritten date
+    shadows the base rows of that date.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, base: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base = dict(base or {})
 
     # -- layout -----------------------------------------------------------
     def path(self, name: str) -> str:
@@ -110,14 +121,25 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows in schema order; an absent table reads as empty."""
-        schema = self.schema(name)
+    def _own(self, name: str) -> DataFrame | None:
         try:
             df = self.spark.read.schema(self._file_schema(name)).parquet(self.path(name))
         except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        return df.select(*schema.fieldNames())
+            return None
+        return df.select(*self.schema(name).fieldNames())
+
+    def read(self, name: str) -> DataFrame:
+        """The table's rows in schema order; an absent table reads as empty."""
+        own = self._own(name)
+        if name not in self.base:
+            return own if own is not None else self.spark.createDataFrame([], self.schema(name))
+        base = conform(self.base[name], self.schema(name), keyed=name not in APPEND_ONLY)
+        if own is None:
+            return base
+        if name in APPEND_ONLY:
+            return base.unionByName(own)
+        part = self.partition_column(name)
+        return base.join(own.select(part).distinct(), part, "left_anti").unionByName(own)
 
     def create_if_absent(self, name: str) -> bool:
         """Create an empty typed table; returns True when it was created."""
@@ -168,24 +190,26 @@ class Warehouse:
 
     # -- adopting existing tables ------------------------------------------
     def adopt(self, name: str, df: DataFrame) -> None:
-        """Load an existing table into the warehouse layout, replacing its partitions.
-
-        Missing columns are added as nulls; exact copies of a row are stored once
-        for keyed tables.
-        """
-        schema = self.schema(name)
-        cols = []
-        for f in schema.fields:
-            if f.name in df.columns:
-                cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-            elif f.name == "detected_date":
-                cols.append(utc_date(F.col("detected_at")).alias(f.name))
-            else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        out = df.select(*cols)
-        if name in ("daily_summary", "dq_log", "transactions", "anomalies"):
-            out = out.dropDuplicates()
-        self.replace_partitions(name, out)
+        """Copy an existing table into the warehouse layout, replacing its partitions."""
+        self.replace_partitions(name, conform(df, self.schema(name), keyed=True))
+
+
+def conform(df: DataFrame, schema: StructType, keyed: bool) -> DataFrame:
+    """Cast an existing table to a warehouse schema.
+
+    Missing columns become nulls (``detected_date`` derives from
+    ``detected_at``); for keyed tables exact copies of a row count once.
+    """
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        elif f.name == "detected_date":
+            cols.append(utc_date(F.col("detected_at")).alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    out = df.select(*cols)
+    return out.dropDuplicates() if keyed else out
 
 
 # -- keyed writes ------------------------------------------------------------
