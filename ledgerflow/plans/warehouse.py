@@ -54,9 +54,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the checkpoint directory and cut its lineage."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as a Parquet table under the checkpoint directory and read it back.
+
+    This cuts the lineage to the tables it was computed from in one pass
+    (an eager RDD checkpoint would compute the rows twice) and keeps the
+    rows columnar.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_root(spark: SparkSession, prefix: str = "warehouse") -> str:
