@@ -235,3 +235,13 @@ def payload_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
     good, bad = ingest_payloads(T.payload_lines(spark, folder))
     wh.replace_partitions("payload_quarantine", bad)
     return good
+
+
+def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner lines that are empty or not JSON objects, as the payload quarantine table stores them."""
+    from ledgerflow.sources.payloads import ingest_payloads
+
+    wh = open_warehouse(spark, folder)
+    _, bad = ingest_payloads(T.payload_lines(spark, folder))
+    wh.replace_partitions("payload_quarantine", bad)
+    return wh.read("payload_quarantine")
