@@ -185,17 +185,26 @@ def analytics_run(spark: SparkSession, folder: str, day=None) -> DataFrame:
     return result["summary"]
 
 
-def analytics_for_day(wh: W.Warehouse, stored: DataFrame, day=None) -> dict[str, DataFrame]:
+def analytics_for_day(wh: W.Warehouse, stored: DataFrame, day=None, show: int = 0) -> dict[str, DataFrame]:
+    """Summary with minimum, anomalies and top spenders of one date; exports the summary.
+
+    With ``show`` > 0 the input and each result are previewed on the console.
+    """
     if day is None:
         day = T.latest_date(stored)
     rows = T.day_slice(stored, day)
     export_summary(wh, rows)
     summary = M.category_summary(rows, with_min=True).drop("summary_date")
-    return {
+    results = {
         "summary": summary,
         "anomalies": A.zscore_anomalies_window(rows, bind=False),
         "top_spenders": M.top_spenders(rows),
     }
+    if show:
+        from ledgerflow.plans.preview import preview
+
+        preview({"input": rows, **results}, show)
+    return results
 
 
 def daily_run(spark: SparkSession, folder: str, run_date=None) -> DataFrame:

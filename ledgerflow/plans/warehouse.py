@@ -233,6 +233,7 @@ def quarantine(wh: Warehouse, rejected: DataFrame, run_dates: DataFrame) -> None
     A run date with no rejected row this time is emptied, so a re-run never
     leaves rows of an earlier attempt behind.
     """
+    rejected = materialize(rejected)
     wh.replace_partitions("quarantine", rejected)
     clean_dates = run_dates.select("run_date").distinct().join(
         rejected.select("run_date").distinct(), "run_date", "left_anti"
