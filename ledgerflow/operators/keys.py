@@ -47,6 +47,14 @@ def loadable_candidates(clean: DataFrame, gate: DataFrame) -> DataFrame:
     return clean.join(ok, "run_date", "left_semi").select(*clean.columns)
 
 
+def first_candidates(
+    candidates: DataFrame, order: tuple[str, ...] = ("ingest_seq",), load_hour: int = S.LOAD_HOUR_UTC
+) -> DataFrame:
+    """The first candidate per tx_id with its load time (run date at the load hour, UTC)."""
+    first = first_wins(candidates, "tx_id", order).select(*candidates.columns)
+    return first.withColumn("ingested_at", utc_time_on(F.col("run_date"), load_hour))
+
+
 def select_new_transactions(
     candidates: DataFrame,
     stored: DataFrame,
@@ -59,9 +67,8 @@ def select_new_transactions(
     against every stored key is the costliest step at scale; both sides are
     deduplicated on the key first, so no side is skewed.
     """
-    first = first_wins(candidates, "tx_id", order)
-    new = first.join(stored.select("tx_id"), "tx_id", "left_anti").select(*candidates.columns)
-    return new.withColumn("ingested_at", utc_time_on(F.col("run_date"), load_hour))
+    first = first_candidates(candidates, order, load_hour)
+    return first.join(stored.select("tx_id"), "tx_id", "left_anti").select(*first.columns)
 
 
 def batch_first_wins(clean: DataFrame) -> DataFrame:

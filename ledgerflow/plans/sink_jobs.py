@@ -72,8 +72,7 @@ def new_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Load new clean transactions, skipping ids stored on any date; returns the inserted rows."""
     wh = open_warehouse(spark, folder, ("transactions",))
-    new = K.select_new_transactions(load_candidates(spark, folder), wh.read("transactions"))
-    return W.insert_if_absent(wh, new)
+    return W.insert_if_absent(wh, K.first_candidates(load_candidates(spark, folder)))
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,8 +142,7 @@ def dq_log_upsert(spark: SparkSession, folder: str, limit=S.GATE_LIMIT) -> DataF
 def touched_dates_resummary(spark: SparkSession, folder: str, as_of=RESUMMARY_AS_OF) -> DataFrame:
     """After a load, recompute and upsert the summary of every tx_date that received rows."""
     wh = open_warehouse(spark, folder, ("transactions", "daily_summary"))
-    new = K.select_new_transactions(load_candidates(spark, folder), wh.read("transactions"))
-    inserted = W.insert_if_absent(wh, new)
+    inserted = W.insert_if_absent(wh, K.first_candidates(load_candidates(spark, folder)))
     touched = inserted.select("tx_date").distinct()
     rows = wh.read("transactions").join(touched, "tx_date", "left_semi")
     return W.upsert_summary(wh, fresh_summary(rows, instant_lit(as_of)))
