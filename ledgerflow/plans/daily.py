@@ -15,7 +15,11 @@ So a backfill of N dates costs one pass of each step instead of N, and the
 anti-join against all stored keys (the costliest step) runs once.  Set
 ``days_per_pass`` to run ascending slices of dates instead.
 
-Every step is idempotent and recorded in a progress table under
+A run has four recorded steps: ``stage`` (land the batch, quarantine its
+rejected rows, log data quality of the dates that pass the gate), ``select``
+(fix the rows to insert), ``load`` (append them) and ``publish`` (upsert the
+summaries, append the anomalies).  Every write inside a step is idempotent,
+and completed steps are recorded in a progress table under
 ``<warehouse>/_runs/<run_id>``; a restarted run skips completed steps and
 repeats the interrupted one safely.
 """
@@ -25,6 +29,7 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +43,7 @@ from ledgerflow.operators import summary as M
 from ledgerflow.operators import validation as V
 from ledgerflow.plans import warehouse as W
 
-STEPS = ("land", "quarantine", "dq_log", "select", "load", "summary", "anomalies")
+STEPS = ("stage", "select", "load", "publish")
 
 _PROGRESS = StructType([StructField("step", StringType(), False)])
 
@@ -120,14 +125,20 @@ def visible_rows(wh: W.Warehouse, inserted: DataFrame, completed: DataFrame) ->
     return stored.join(later.select("tx_id"), "tx_id", "left_anti")
 
 
+@dataclass
+class RunResult:
+    inserted: DataFrame  # rows this run inserted
+    completed: DataFrame  # run dates that passed the gate and were not blocked
+
+
 def run_dates(
     wh: W.Warehouse,
     incoming: DataFrame,
     catalog: DataFrame,
     opts: RunOptions | None = None,
     run_id: str | None = None,
-) -> DataFrame:
-    """Run the daily pipeline for every run date in ``incoming``; returns the rows it inserted.
+) -> RunResult:
+    """Run the daily pipeline for every run date in ``incoming``.
 
     Raises :class:`StopRequested` when ``opts.max_steps`` steps have run.
     """
@@ -138,6 +149,10 @@ def run_dates(
     progress = Progress(wh, run_id)
     done = progress.done()
     b = prepare(incoming, catalog, opts)
+    # The validated batch feeds every step; keep it (spilling to disk) for the
+    # run, and fix the small set of completed dates once.
+    b.validated.persist(StorageLevel.MEMORY_AND_DISK)
+    b.completed = W.materialize(b.completed)
 
     def step(name: str, action) -> None:
         if name in done:
@@ -148,22 +163,20 @@ def run_dates(
         progress.mark(name)
         opts.done_steps.append(name)
 
-    # 1-2: land the batch as received and quarantine its rejected rows.
-    step("land", lambda: W.land(wh, incoming))
-    rejected = b.validated.where(~V.is_clean()).select(*[f.name for f in S.QUARANTINE.fields])
-    step("quarantine", lambda: W.quarantine(wh, rejected, incoming.select("run_date")))
+    # stage: land the batch as received, quarantine its rejected rows and log
+    # data quality for every date that passes the gate (before any load).
+    def stage():
+        W.land(wh, incoming)
+        rejected = b.validated.where(~V.is_clean()).select(*[f.name for f in S.QUARANTINE.fields])
+        W.quarantine(wh, rejected, incoming.select("run_date"))
+        passed = b.gate.where(F.col("passed")).select("run_date")
+        dq = V.dq_from_counts(V.dq_counts(b.validated)).join(passed, "run_date", "left_semi")
+        W.upsert_dq_log(wh, dq.withColumn("logged_at", utc_time_on(F.col("run_date"), opts.load_hour)))
 
-    # 3: data-quality log for every date that passes the gate (before any load).
-    def log_dq():
-        dq = V.dq_from_counts(V.dq_counts(b.validated)).join(
-            b.gate.where(F.col("passed")).select("run_date", F.col("gate_reject_rate").alias("_g")), "run_date"
-        )
-        dq = dq.drop("_g").withColumn("logged_at", utc_time_on(F.col("run_date"), opts.load_hour))
-        W.upsert_dq_log(wh, dq)
-
-    step("dq_log", log_dq)
+    step("stage", stage)
 
-    # 4-5: pick the rows to insert (saved, so a resumed load appends the same set), then append.
+    # select, load: fix the rows to insert (saved, so a resumed load appends
+    # exactly the same set), then append those not stored yet.
     inserted_path = progress.table("inserted")
 
     def select_rows():
@@ -184,23 +197,19 @@ def run_dates(
 
     step("load", lambda: W.insert_if_absent(wh, inserted().select(*S.TRANSACTIONS.fieldNames())))
 
-    # 6-7: summary and anomalies of each completed date over the rows it sees.
-    def summarize():
-        rows = visible_rows(wh, inserted(), b.completed).where(F.col("category").isNotNull())
-        summary = M.category_summary(rows, ordered=False).withColumn(
+    # publish: summary and anomalies of each completed date over the rows it sees.
+    def publish():
+        rows = W.materialize(visible_rows(wh, inserted(), b.completed))
+        summary = M.category_summary(rows.where(F.col("category").isNotNull()), ordered=False).withColumn(
             "processed_at", utc_time_on(F.col("summary_date"), opts.load_hour)
         )
         W.upsert_summary(wh, summary)
-
-    step("summary", summarize)
-
-    def flag():
-        rows = visible_rows(wh, inserted(), b.completed)
         flagged = A.zscore_anomalies(rows, opts.z_threshold)
         W.append_anomalies(wh, flagged, utc_time_on(F.col("tx_date"), opts.load_hour))
 
-    step("anomalies", flag)
-    return inserted()
+    step("publish", publish)
+    b.validated.unpersist()
+    return RunResult(inserted(), b.completed)
 
 
 _INSERTED = StructType(
@@ -235,9 +244,8 @@ def daily_run(
 
     opts = opts or RunOptions()
     batch = day_slice(incoming, run_date, "run_date")
-    inserted = run_dates(wh, batch, catalog, opts)
-    completed = prepare(batch, catalog, opts).completed
-    return kpi_report(wh, completed, inserted, opts)
+    result = run_dates(wh, batch, catalog, opts)
+    return kpi_report(wh, result.completed, result.inserted, opts)
 
 
 def backfill(
