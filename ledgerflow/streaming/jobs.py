@@ -311,8 +311,8 @@ class GatedLoadJob:
     """Load a stream day by day, releasing a run date once complete and past the gate.
 
     A run date is complete when a row of a later run date arrives, or when
-    the stream ends (:meth:`finish`).  Its gate and null-key block are judged
-    over all its staged rows; rows arriving after the judgement are not
+    the stream ends (:meth:`finish`).  Its gate and null-key block are decided
+    over all its staged rows; rows arriving after the decision are not
     loaded and are counted per date by :meth:`late_rows`.
     """
 
@@ -330,30 +330,30 @@ class GatedLoadJob:
             self.spark, f"{self.root}/staged", StructType(S.INCOMING.fields + [StructField("batch_id", LongType())])
         )
 
-    _VERDICT = StructType(
+    _DECISION = StructType(
         [StructField("run_date", S.INCOMING["run_date"].dataType), StructField("loaded", S.GATE["passed"].dataType)]
     )
 
-    def _judged(self) -> DataFrame:
-        """Verdicts so far: run_date, the batch that judged it, and whether it loaded."""
-        schema = StructType(self._VERDICT.fields + [StructField("judged_batch", LongType())])
-        return _read_or_empty(self.spark, f"{self.root}/verdicts", schema)
+    def _decided(self) -> DataFrame:
+        """Decisions so far: run_date, the batch that decided it, and whether it loaded."""
+        schema = StructType(self._DECISION.fields + [StructField("decided_batch", LongType())])
+        return _read_or_empty(self.spark, f"{self.root}/decisions", schema)
 
-    def _judge(self, batch_id: int, final: bool) -> None:
-        """Judge the complete, not yet judged run dates and load those that pass.
+    def _decide(self, batch_id: int, final: bool) -> None:
+        """Decide the complete, not yet decided run dates and load those that pass.
 
-        The chosen rows and verdicts are saved before the insert, so a
-        repeated judgement appends exactly the same rows.
+        The chosen rows and decisions are saved before the insert, so a
+        repeated decision appends exactly the same rows.
         """
         marks = BatchMarks(self.spark, f"{self.root}/marks")
         done = marks.done(batch_id)
-        new_path = f"{self.root}/inserted/judged_batch={batch_id}"
-        if "judge_select" not in done:
+        new_path = f"{self.root}/inserted/decided_batch={batch_id}"
+        if "decide_select" not in done:
             staged = self._staged()
             latest = staged.agg(F.max("run_date")).first()[0]
             if latest is None:
                 return
-            pending = staged.select("run_date").distinct().join(self._judged(), "run_date", "left_anti")
+            pending = staged.select("run_date").distinct().join(self._decided(), "run_date", "left_anti")
             if not final:
                 pending = pending.where(F.col("run_date") < F.lit(latest))
             rows = staged.join(pending, "run_date", "left_semi").drop("batch_id")
@@ -367,11 +367,11 @@ class GatedLoadJob:
             new = K.select_new_transactions(candidates, self.wh.read("transactions"))
             new.write.mode("overwrite").parquet(new_path)
             ok = candidates.select("run_date").distinct().withColumn("loaded", F.lit(True))
-            verdict = pending.join(ok, "run_date", "left").select(
+            decision = pending.join(ok, "run_date", "left").select(
                 "run_date", F.coalesce("loaded", F.lit(False)).alias("loaded")
             )
-            verdict.write.mode("overwrite").parquet(f"{self.root}/verdicts/judged_batch={batch_id}")
-            marks.mark(batch_id, "judge_select")
+            decision.write.mode("overwrite").parquet(f"{self.root}/decisions/decided_batch={batch_id}")
+            marks.mark(batch_id, "decide_select")
         new = _read_or_empty(self.spark, new_path, _INSERTED)
         W.insert_if_absent(self.wh, new.select(*S.TRANSACTIONS.fieldNames()))
 
@@ -381,9 +381,9 @@ class GatedLoadJob:
         if "stage" not in done:
             batch.write.mode("overwrite").parquet(f"{self.root}/staged/batch_id={batch_id}")
             marks.mark(batch_id, "stage")
-        if "judge" not in done:
-            self._judge(batch_id, final=False)
-            marks.mark(batch_id, "judge")
+        if "decide" not in done:
+            self._decide(batch_id, final=False)
+            marks.mark(batch_id, "decide")
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
@@ -392,15 +392,15 @@ class GatedLoadJob:
     FINAL_BATCH = 2**62
 
     def finish(self) -> None:
-        """Judge the dates still held once the stream has ended."""
-        self._judge(self.FINAL_BATCH, final=True)
+        """Decide the dates still held once the stream has ended."""
+        self._decide(self.FINAL_BATCH, final=True)
 
     def loaded_rows(self) -> DataFrame:
         """Rows the job inserted, with run date, landing order and load time."""
         return _read_or_empty(self.spark, f"{self.root}/inserted", _INSERTED).select(*_INSERTED.fieldNames())
 
     def late_rows(self) -> DataFrame:
-        """Per run date, rows that arrived after the date was judged."""
+        """Per run date, rows that arrived after the date was decided."""
         staged = self._staged()
-        j = staged.join(self._judged(), "run_date").where(F.col("batch_id") > F.col("judged_batch"))
+        j = staged.join(self._decided(), "run_date").where(F.col("batch_id") > F.col("decided_batch"))
         return j.groupBy("run_date").agg(F.count(F.lit(1)).alias("late_rows"))
