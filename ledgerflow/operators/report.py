@@ -14,8 +14,8 @@ from ledgerflow.operators.summary import revenue_share
 def daily_kpi_report(tx: DataFrame, threshold: int = S.ALERT_THRESHOLD) -> DataFrame:
     """Per (date, category): total, count and share, with the date's anomaly count and status.
 
-    The per-date alert table is one row per date, so the join is a broadcast
-    of a table bounded by the number of dates.
+    The alert table has one row per date, so Spark broadcasts it whenever its
+    measured size is under the broadcast threshold.
     """
     shares = revenue_share(tx)
     alerts = stored_alert_status(tx, threshold).withColumnRenamed("tx_date", "summary_date")

@@ -220,7 +220,7 @@ def daily_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return D.backfill(wh, T.incoming(spark, folder), T.merchant_catalog(spark, folder))
 
 
-def backfill_resume(spark: SparkSession, folder: str, stop_after_steps: int = 4) -> DataFrame:
+def backfill_resume(spark: SparkSession, folder: str, stop_after_steps: int = 2) -> DataFrame:
     """Stop a backfill after ``stop_after_steps`` steps, restart it, and return the stored transactions.
 
     The default pause falls between choosing the rows to insert and appending
