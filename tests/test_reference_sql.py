@@ -23,3 +23,15 @@ def test_job_matches_reference_sql(spark, name, dataset):
     got = spark_rows(job(name)(spark, folder))
     want = duck_rows(duck(folder), reference_sql.load(name))
     assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+READ_ONLY = [n for n in JOBS if hasattr(batch_jobs, n)]
+
+
+@pytest.mark.parametrize("name", READ_ONLY)
+def test_small_groups_round_like_reference_sql(spark, name):
+    """The smallest scale has the smallest groups, where rounding ties show."""
+    folder = data_dir("sf0.001")
+    got = spark_rows(job(name)(spark, folder))
+    want = duck_rows(duck(folder), reference_sql.load(name))
+    assert_same_rows(got, want, ordered=name in ORDERED)
