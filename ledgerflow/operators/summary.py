@@ -170,10 +170,9 @@ def summary_drift(stored: DataFrame, tx: DataFrame) -> DataFrame:
     differs = (~F.col("stored_total").eqNullSafe(F.col("computed_total"))) | (
         ~F.col("stored_count").cast("long").eqNullSafe(F.col("computed_count"))
     )
-    both_null_cat = F.col("category").isNull() & F.col("c_category").isNull()
     return j.where(differs).select(
         F.coalesce("summary_date", "c_date").alias("summary_date"),
-        F.when(both_null_cat, F.lit(None)).otherwise(F.coalesce("category", "c_category")).alias("category"),
+        F.coalesce("category", "c_category").alias("category"),
         F.col("stored_total").cast(DecimalType(14, 2)),
         F.col("computed_total").cast(TOTAL),
         F.col("stored_count").cast("int"),
