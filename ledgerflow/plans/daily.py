@@ -31,7 +31,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -42,6 +42,7 @@ from ledgerflow.operators import keys as K
 from ledgerflow.operators import summary as M
 from ledgerflow.operators import validation as V
 from ledgerflow.plans import warehouse as W
+from ledgerflow.sources.tables import day_slice
 
 STEPS = ("stage", "select", "load", "publish")
 
@@ -62,8 +63,16 @@ class RunOptions:
     done_steps: list = field(default_factory=list)
 
 
-def run_id_for(dates: list, opts: RunOptions, name: str = "run") -> str:
-    text = "|".join([name, ",".join(d.isoformat() for d in dates), opts.gate_limit, str(opts.z_threshold)])
+def batch_fingerprint(incoming: DataFrame) -> list[tuple]:
+    """(run_date, rows) of a batch, ascending: one small aggregate, one row per run date."""
+    counts = incoming.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()
+    return sorted((r.run_date, r.n) for r in counts)
+
+
+def run_id_for(fingerprint: list[tuple], opts: RunOptions, name: str = "run") -> str:
+    """A run id that stays the same for a resumed run and changes when the batch changes."""
+    parts = [f"{d.isoformat()}:{n}" for d, n in fingerprint]
+    text = "|".join([name, ",".join(parts), opts.gate_limit, str(opts.z_threshold), str(opts.load_hour)])
     return f"{name}-{hashlib.sha1(text.encode()).hexdigest()[:16]}"
 
 
@@ -144,8 +153,7 @@ def run_dates(
     """
     opts = opts or RunOptions()
     spark = wh.spark
-    dates = sorted(r.run_date for r in incoming.select("run_date").distinct().collect())
-    run_id = run_id or run_id_for(dates, opts)
+    run_id = run_id or run_id_for(batch_fingerprint(incoming), opts)
     progress = Progress(wh, run_id)
     done = progress.done()
     b = prepare(incoming, catalog, opts)
@@ -234,17 +242,22 @@ def kpi_report(wh: W.Warehouse, completed: DataFrame, inserted: DataFrame, opts:
 
 
 def daily_run(
-    wh: W.Warehouse, incoming: DataFrame, catalog: DataFrame, run_date, opts: RunOptions | None = None
+    wh: W.Warehouse,
+    incoming: DataFrame,
+    catalog: DataFrame,
+    run_date,
+    opts: RunOptions | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Run one business date end to end and return its KPI report.
 
     The report is empty when the date stops at the gate or is blocked.
+    Calling again with the same batch resumes (or, once finished, repeats
+    nothing); a changed batch gets a new run id and is processed afresh.
     """
-    from ledgerflow.sources.tables import day_slice
-
     opts = opts or RunOptions()
     batch = day_slice(incoming, run_date, "run_date")
-    result = run_dates(wh, batch, catalog, opts)
+    result = run_dates(wh, batch, catalog, opts, run_id)
     return kpi_report(wh, result.completed, result.inserted, opts)
 
 
@@ -263,11 +276,11 @@ def backfill(
     A restarted backfill with the same inputs resumes where it stopped.
     """
     opts = opts or RunOptions()
-    dates = sorted(r.run_date for r in incoming.select("run_date").distinct().collect())
-    size = days_per_pass or max(len(dates), 1)
-    for i in range(0, len(dates), size):
-        chunk = dates[i : i + size]
-        part = incoming.where(F.col("run_date").isin(chunk))
+    fingerprint = batch_fingerprint(incoming)
+    size = days_per_pass or max(len(fingerprint), 1)
+    for i in range(0, len(fingerprint), size):
+        chunk = fingerprint[i : i + size]
+        part = incoming.where(F.col("run_date").isin([d for d, _ in chunk]))
         run_dates(wh, part, catalog, opts, run_id_for(chunk, opts, name))
     return wh.read("daily_summary")
 
@@ -279,6 +292,3 @@ def run_until_stopped(fn, *args, **kwargs):
     except StopRequested:
         return None
 
-
-def new_session_warehouse(spark: SparkSession, prefix: str = "warehouse") -> W.Warehouse:
-    return W.Warehouse(spark, W.scratch_root(spark, prefix))

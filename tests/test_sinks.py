@@ -170,3 +170,14 @@ def test_daily_run_rerun_changes_nothing(spark, scratch_dir):
     assert [r[1] for r in first] == ["food"]
     stopped = D.daily_run(wh, batch, cat, DAY + dt.timedelta(2))
     assert stopped.count() == 0
+
+
+def test_daily_run_with_a_changed_batch_runs_again(spark, scratch_dir):
+    wh = W.Warehouse(spark, scratch_dir)
+    cat = catalog(spark)
+    first = incoming(spark, [("a", 1, 10.0, "food", DAY, 1)])
+    D.daily_run(wh, first, cat, DAY)
+    more = incoming(spark, [("a", 1, 10.0, "food", DAY, 1), ("z", 2, 30.0, "food", DAY, 2)])
+    report = D.daily_run(wh, more, cat, DAY).collect()
+    assert [(r.category, str(r.total_amount), r.tx_count) for r in report] == [("food", "40.00", 2)]
+    assert sorted(r.tx_id for r in wh.read("transactions").collect()) == ["a", "z"]
