@@ -94,7 +94,9 @@ def payload_file_stream(spark: SparkSession, drop_root: str, files_per_trigger:
 
     Each file arrives whole (``wholetext``) so its lines keep their numbers;
     the file's modification time is its landing time and its path below the
-    drop root is its name.
+    drop root is its name.  A file is one row here, so it must stay well
+    under Spark's 2 GB row limit; for large partner files land captured
+    lines instead and read them with :func:`payload_line_stream`.
     """
     files = (
         spark.readStream.format("text")
