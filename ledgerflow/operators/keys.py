@@ -71,6 +71,44 @@ def select_new_transactions(
     return first.join(stored.select("tx_id"), "tx_id", "left_anti").select(*first.columns)
 
 
+_BYTES_PER_ID = 64  # a tx_id plus hash-table overhead in a broadcast relation
+
+
+def broadcast_row_limit(spark) -> int:
+    """Rows of tx_ids that fit under the session's broadcast threshold (0 when disabled)."""
+    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    try:
+        threshold = int(text)
+    except ValueError:
+        units = {"k": 2**10, "m": 2**20, "g": 2**30}
+        threshold = int(float(text[:-1].rstrip("b")) * units[text.rstrip("b")[-1].lower()])
+    return max(threshold, 0) // _BYTES_PER_ID
+
+
+def select_new_for_small_batch(
+    candidates: DataFrame,
+    stored: DataFrame,
+    order: tuple[str, ...] = ("ingest_seq",),
+    load_hour: int = S.LOAD_HOUR_UTC,
+) -> DataFrame:
+    """:func:`select_new_transactions` for a batch that is small next to the stored table.
+
+    A left anti-join cannot broadcast its left side, so it would shuffle
+    every stored tx_id for each small batch.  When the batch's first
+    candidates are counted under the broadcast threshold, their ids are
+    broadcast into a semi-join over the stored ids (no shuffle of the stored
+    side), and the batch is anti-joined with that small result.  Above the
+    threshold this is the plain anti-join.
+    """
+    first = first_candidates(candidates, order, load_hour)
+    limit = broadcast_row_limit(candidates.sparkSession)
+    if limit == 0 or first.count() > limit:
+        return first.join(stored.select("tx_id"), "tx_id", "left_anti").select(*first.columns)
+    ids = F.broadcast(first.select("tx_id"))
+    seen = stored.select("tx_id").join(ids, "tx_id", "left_semi")
+    return first.join(seen, "tx_id", "left_anti").select(*first.columns)
+
+
 def batch_first_wins(clean: DataFrame) -> DataFrame:
     """Reduce clean rows of all run dates to one per tx_id, the earliest landed one."""
     return first_wins(clean, "tx_id", ("ingest_seq",))

@@ -190,7 +190,7 @@ def run_dates(
     def select_rows():
         clean = V.clean_columns(b.validated.where(V.is_clean()))
         candidates = clean.join(b.completed, "run_date", "left_semi").select(*clean.columns)
-        new = K.select_new_transactions(
+        new = K.select_new_for_small_batch(
             candidates, wh.read("transactions"), ("run_date", "ingest_seq"), opts.load_hour
         )
         new.write.mode("overwrite").parquet(inserted_path)

@@ -282,7 +282,7 @@ class LoadJob:
         if "select" not in done:
             clean = V.clean_columns(V.with_issues(batch, self.catalog).where(V.is_clean()))
             candidates = clean.where(F.col("user_id").isNotNull() & F.col("tx_date").isNotNull())
-            new = K.select_new_transactions(candidates, self.wh.read("transactions"))
+            new = K.select_new_for_small_batch(candidates, self.wh.read("transactions"))
             new.write.mode("overwrite").parquet(path)
             marks.mark(batch_id, "select")
         rows = _read_or_empty(self.spark, path, _INSERTED)
@@ -366,7 +366,7 @@ class GatedLoadJob:
             gate = V.gate_from_counts(counts, self.gate_limit)
             clean = V.clean_columns(validated.where(V.is_clean()))
             candidates = K.loadable_candidates(clean, gate)
-            new = K.select_new_transactions(candidates, self.wh.read("transactions"))
+            new = K.select_new_for_small_batch(candidates, self.wh.read("transactions"))
             new.write.mode("overwrite").parquet(new_path)
             ok = candidates.select("run_date").distinct().withColumn("loaded", F.lit(True))
             decision = pending.join(ok, "run_date", "left").select(

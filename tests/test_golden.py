@@ -190,3 +190,19 @@ def test_results_survive_repartitioning(spark):
     a = sorted(map(tuple, M.revenue_share(tx).collect()))
     b = sorted(map(tuple, M.revenue_share(tx.repartition(7)).collect()))
     assert a == b
+
+
+def test_small_batch_selection_equals_anti_join(spark):
+    have = stored(spark, [("a", 1, "5.00", "food"), ("x", 1, "5.00", "food")])
+    batch = incoming(spark, [("a", 1, 7.0, "food"), ("b", 2, 1.0, "food"), ("b", 2, 2.0, "food"), ("c", 3, 4.0, "food")])
+    clean = V.clean_transactions(batch, catalog(spark))
+    small = K.select_new_for_small_batch(clean, have)
+    plain = K.select_new_transactions(clean, have)
+    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, plain.collect()))
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fallback = K.select_new_for_small_batch(clean, have)
+        assert sorted(map(tuple, fallback.collect())) == sorted(map(tuple, plain.collect()))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
