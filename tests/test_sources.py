@@ -66,3 +66,13 @@ def test_synthetic_batch_is_repeatable_and_valid(spark):
     as_incoming = a.withColumn("run_date", F.col("tx_date")).withColumn("ingest_seq", F.lit(1).cast("long"))
     issues = V.with_issues(as_incoming, cat).where(F.size("issues") > 0)
     assert issues.count() == 0
+
+
+def test_uniform_profile(spark):
+    from ledgerflow.sources.synthetic import UNIFORM_PROFILE
+
+    rows = synthetic_batch(spark, catalog(spark), 2000, "2025-04-30", seed=3, **UNIFORM_PROFILE).collect()
+    assert len(rows) == 2000
+    assert all(Decimal("1.00") <= r.amount <= Decimal("2000.00") for r in rows)
+    assert all(1 <= r.user_id <= 500 for r in rows)
+    assert max(r.amount for r in rows) > Decimal("1500.00")
