@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerflow import schema as S
+from ledgerflow.functions.timefn import utc_date
 from ledgerflow.operators import anomalies as A
 from ledgerflow.operators import keys as K
 from ledgerflow.operators import validation as V
@@ -131,8 +132,8 @@ def payload_stream(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Bind streamed payload lines; malformed lines go to quarantine, each file once."""
     good, bad = ingest_payloads(lines)
-    good = good.withColumn("landed_date", F.to_date("landed_at"))
-    bad = bad.withColumn("landed_date", F.to_date("landed_at"))
+    good = good.withColumn("landed_date", utc_date(F.col("landed_at")))
+    bad = bad.withColumn("landed_date", utc_date(F.col("landed_at")))
     return (
         _file_sink(good, out_path, f"{checkpoint_root}/bound", "landed_date", available_now),
         _file_sink(bad, quarantine_path, f"{checkpoint_root}/malformed", "landed_date", available_now),
