@@ -26,12 +26,12 @@ def allowed_categories(catalog: DataFrame) -> DataFrame:
 def _issue_list(amount: Column, tx_id: Column, category: Column, allowed: Column) -> Column:
     amount_issue = (
         F.when(amount.isNull(), F.lit(S.MSG_MISSING_AMOUNT))
-        .when(amount <= 0, F.format_string(S.MSG_NON_POSITIVE.replace("{}", "%s"), amount.cast("string")))
+        .when(amount <= 0, F.format_string(S.MSG_NON_POSITIVE, amount.cast("string")))
     )
     id_issue = F.when(F.coalesce(tx_id, F.lit("")) == "", F.lit(S.MSG_MISSING_TX_ID))
     category_issue = F.when(
         ~allowed,
-        F.format_string(S.MSG_UNKNOWN_CATEGORY.replace("{}", "%s"), F.coalesce(category, F.lit("null"))),
+        F.format_string(S.MSG_UNKNOWN_CATEGORY, F.coalesce(category, F.lit("null"))),
     )
     return F.array_compact(F.array(amount_issue, id_issue, category_issue))
 

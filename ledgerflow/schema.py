@@ -32,11 +32,11 @@ TRAILING_DAYS = 7  # window of the recent-anomalies report
 LOAD_HOUR_UTC = 6  # daily runs load at 06:00 UTC
 DEFAULT_CURRENCY = "PLN"
 
-# Validation messages, in rule order.
+# Validation messages, in rule order (%s is the bound amount or the category as received).
 MSG_MISSING_AMOUNT = "missing amount"
-MSG_NON_POSITIVE = "non-positive amount ({})"
+MSG_NON_POSITIVE = "non-positive amount (%s)"
 MSG_MISSING_TX_ID = "missing tx_id"
-MSG_UNKNOWN_CATEGORY = "unknown category ({})"
+MSG_UNKNOWN_CATEGORY = "unknown category (%s)"
 
 # Rules of the stored transaction table.
 STORED_RULES = (
