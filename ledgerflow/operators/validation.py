@@ -246,3 +246,21 @@ def dq_record_json(dq: DataFrame) -> DataFrame:
         "max_amount",
     )
     return dq.select("run_date", F.to_json(record).alias("dq_json"))
+
+
+def arrival_lateness(incoming: DataFrame) -> DataFrame:
+    """Per run date: rows whose business date lies before it (late), after it (early) or is missing.
+
+    Late rows still load and are summarised under their own date, so this
+    sizes the summaries that a run date's load leaves out of date.
+    """
+    late = F.col("tx_date") < F.col("run_date")
+    days_late = F.when(late, F.datediff("run_date", "tx_date"))
+    return incoming.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(late).alias("late_rows"),
+        F.count_if(F.col("tx_date") > F.col("run_date")).alias("early_rows"),
+        F.count_if(F.col("tx_date").isNull()).alias("undated_rows"),
+        F.coalesce(F.max(days_late), F.lit(0)).alias("max_days_late"),
+        F.countDistinct(F.when(late, F.col("tx_date"))).alias("late_dates"),
+    )

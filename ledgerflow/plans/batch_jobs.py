@@ -171,3 +171,15 @@ def synthetic_outlier_batch(
     from ledgerflow.sources.synthetic import synthetic_batch
 
     return synthetic_batch(spark, T.merchant_catalog(spark, folder), n, run_date, seed)
+
+
+def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run date, rows arriving late, early or without a business date."""
+    return V.arrival_lateness(T.incoming(spark, folder))
+
+
+def payload_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per partner file, how many lines were malformed and where the first one is."""
+    from ledgerflow.sources.payloads import quarantine_report
+
+    return quarantine_report(T.payload_lines(spark, folder))

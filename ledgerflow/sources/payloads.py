@@ -106,3 +106,15 @@ def ingest_payloads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(bound rows, quarantined lines) of partner payload lines."""
     parsed = parse_lines(lines)
     return bind_lines(parsed), malformed_lines(parsed)
+
+
+def quarantine_report(lines: DataFrame) -> DataFrame:
+    """Per partner file: lines, malformed lines and the first malformed line number."""
+    parsed = parse_lines(lines)
+    bad = ~F.col("well_formed")
+    return parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(bad).alias("malformed_lines"),
+        F.min(F.when(bad, F.col("line_no"))).alias("first_malformed_line"),
+        F.min("landed_at").alias("landed_at"),
+    )
