@@ -53,6 +53,7 @@ def test_null_category_join_drops_window_scores(spark):
 
 
 def test_validation_rules_in_order(spark):
+    # Made-up rows with deliberately broken amounts, ids and categories, one per rule.
     rows = [
         ("a", 1, 0.01, "food"),
         (" ", 2, 5.0, "food"),
@@ -80,6 +81,7 @@ def test_validation_rules_in_order(spark):
 
 
 def test_clean_plus_rejected_is_the_input(spark):
+    # Made-up rows, including a repeated row and broken ones.
     rows = [("a", 1, 1.005, "food"), ("a", 1, 1.005, "food"), ("b", None, -1.0, "food"), (None, 2, 3.0, "x")]
     inc = incoming(spark, rows)
     clean = V.clean_transactions(inc, catalog(spark))
