@@ -8,6 +8,8 @@ of times costs one row per task before the shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,14 +76,20 @@ def select_new_transactions(
 _BYTES_PER_ID = 64  # a tx_id plus hash-table overhead in a broadcast relation
 
 
+_SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
+
+
+def parse_size(text: str) -> int:
+    """Bytes of a Spark size setting such as '10485760', '10485760b', '10MB', '20m' or '-1'."""
+    m = re.fullmatch(r"\s*(-?\d+(?:\.\d+)?)\s*([kmgt]?)(?:i?b)?\s*", text.lower())
+    if not m:
+        raise ValueError(f"not a size: {text!r}")
+    return int(float(m.group(1)) * _SIZE_UNITS[m.group(2)])
+
+
 def broadcast_row_limit(spark) -> int:
     """Rows of tx_ids that fit under the session's broadcast threshold (0 when disabled)."""
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        threshold = int(text)
-    except ValueError:
-        units = {"k": 2**10, "m": 2**20, "g": 2**30}
-        threshold = int(float(text[:-1].rstrip("b")) * units[text.rstrip("b")[-1].lower()])
+    threshold = parse_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
     return max(threshold, 0) // _BYTES_PER_ID
 
 

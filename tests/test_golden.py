@@ -208,3 +208,12 @@ def test_small_batch_selection_equals_anti_join(spark):
         assert sorted(map(tuple, fallback.collect())) == sorted(map(tuple, plain.collect()))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_size_settings_parse():
+    from ledgerflow.operators.keys import parse_size
+
+    assert parse_size("10485760b") == 10485760
+    assert parse_size("10MB") == parse_size("10m") == 10 * 2**20
+    assert parse_size("1g") == 2**30 and parse_size("512k") == 512 * 2**10
+    assert parse_size("-1") == -1 and parse_size("1048576") == 1048576
