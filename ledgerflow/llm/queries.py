@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.bpe import Tokenizer
+from ledgerflow.llm.decontaminate import benchmark_overlaps
 from ledgerflow.llm.language import fit_languages, identify_languages
+from ledgerflow.llm.nearest import nearest
+from ledgerflow.llm.pii import KINDS, personal_data
 from ledgerflow.llm.quality import rank_quality
 from ledgerflow.llm.simhash import near_duplicates
 from ledgerflow.llm.toxicity import score_toxicity
@@ -51,3 +55,40 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document: four-word shingles, four differing bits."""
     found = near_duplicates(_table(spark, sf_dir, "documents"), words=4, max_bits=4)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_digests(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its token ids and of the bytes they decode to."""
+    coder = Tokenizer(spark, tokenizer)
+    coded = _table(spark, sf_dir, "documents").select("doc_id", coder.encode("text").alias("ids"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(coder.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data found in every document: counts by kind, all spans, and a digest of those the patterns found."""
+    found = _table(spark, sf_dir, "documents").select("doc_id", personal_data("text").alias("found"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.sha2(listed(F.filter("found", lambda s: s.base)).cast("binary"), 256)
+    return found.select("doc_id", *map(count, KINDS), base.alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where documents repeat benchmark items."""
+    return benchmark_overlaps(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = _table(spark, sf_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 20 = 0"), top=20)
