@@ -12,6 +12,7 @@ from ledgerflow.llm.nearest import nearest
 from ledgerflow.llm.pii import KINDS, personal_data
 from ledgerflow.llm.quality import rank_quality
 from ledgerflow.llm.simhash import near_duplicates
+from ledgerflow.llm.substrings import without_repeats
 from ledgerflow.llm.toxicity import score_toxicity
 
 AT_CUT = 0.3  # scores from here on predict label 1
@@ -92,3 +93,10 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     vectors = _table(spark, sf_dir, "embeddings")
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), top=20)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document once all 50-byte strings of earlier documents are removed."""
+    found = without_repeats(_table(spark, sf_dir, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
