@@ -52,11 +52,11 @@ def fit_preferences(features: np.ndarray, good: np.ndarray, seed: int = 7, ridge
     spread[spread == 0] = 1
     draw = np.random.default_rng(seed)
     x = (features[draw.choice(better, PAIRS)] - features[draw.choice(worse, PAIRS)]) / spread
-    for _ in range(25):
+    for _ in range(60):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (1 - p) / len(x) - ridge * weights
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(x) + ridge * np.eye(len(weights)), slope)
-        weights += step
+        weights += step * min(1, 1 / np.abs(step).max(initial=1e-9))  # short steps: separable pairs make the curve flat
         if np.abs(step).max() < 1e-6:
             break
     return weights / spread

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +78,8 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cuts = np.searchsorted(where, np.arange(SLICES + 1))
             low = (own & np.uint64((1 << (MAP_BITS - 8)) - 1)).astype(np.uint32)
             full = np.flatnonzero(np.diff(cuts))
+            if not len(full):
+                continue
             yield pa.RecordBatch.from_pydict({
                 "slice": full.astype(np.int32), "shared": [again] * len(full), "bits": [low[cuts[s] : cuts[s + 1]].tobytes() for s in full]
             })
@@ -105,7 +108,7 @@ def _runs_of(ids: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({
         "doc_id": ids[first], "start": lo[first].astype(np.int64),
         "end": (np.maximum.reduceat(end, first) if len(first) else end).astype(np.int64),
-        "part": pa.nulls(len(first), pa.int32()), "ids": pa.nulls(len(first), pa.binary()),
+        "part": (ids[first] % (1 << 30)).astype(np.int32), "ids": pa.nulls(len(first), pa.binary()),
         "at": pa.nulls(len(first), pa.binary()), "n": pa.nulls(len(first), pa.binary()), "bytes": pa.nulls(len(first), pa.binary()),
     })
 
@@ -147,7 +150,7 @@ def _send(shared: np.ndarray, parts: int):
                 own = left[a:b]
                 size = hi[own] - lo[own] + WINDOW
                 where = np.repeat(lo[own] - np.r_[0, np.cumsum(size)[:-1]], size) + np.arange(size.sum())
-                rows.append((int(part[own[0]]), ids[own].astype(np.int64).tobytes(), at[own].astype(np.int64).tobytes(), size.astype(np.int32).tobytes(), data[where].tobytes()))
+                rows.append((int(part[own[0]]), ids[own].astype(np.int64).tobytes(), at[own].astype(np.int64).tobytes(), size.astype(np.int32).tobytes(), pa.compress(data[where].tobytes(), codec="zstd", asbytes=True)))
             if rows:
                 nothing = pa.nulls(len(rows), pa.int64())
                 packed = zip(("part", "ids", "at", "n", "bytes"), zip(*rows))
@@ -161,7 +164,8 @@ def _settle(rows: list[tuple[bytes, ...]]) -> pa.RecordBatch:
     """For the text around some anchors: the windows that a smaller id has too."""
     ids, at = (np.concatenate([np.frombuffer(r[k], np.int64) for r in rows]) for k in (0, 1))
     size = np.concatenate([np.frombuffer(r[2], np.int32) for r in rows]).astype(np.int64)
-    data = np.frombuffer(b"".join(r[3] for r in rows), np.uint8)
+    texts = [pa.decompress(r[3], int(np.frombuffer(r[2], np.int32).sum()), codec="zstd", asbytes=True) for r in rows]
+    data = np.frombuffer(b"".join(texts), np.uint8)
     count = size - WINDOW + 1
     of = np.repeat(np.arange(len(ids)), count)
     offset = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
@@ -177,9 +181,14 @@ def _settle(rows: list[tuple[bytes, ...]]) -> pa.RecordBatch:
 
 
 def _settle_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Settle each part once all its rows are there; stretches that are settled already pass through."""
     part, waiting = None, []
     for batch in batches:
-        for name, *row in zip(*(batch.column(i).to_pylist() for i in range(5))):
+        packed = batch.column("ids").is_valid()
+        done = batch.filter(pc.invert(packed))
+        yield pa.RecordBatch.from_pydict({c: done.column(c) for c in ("doc_id", "start", "end")})
+        batch = batch.filter(packed)
+        for name, *row in zip(*(batch.column(c).to_pylist() for c in ("part", "ids", "at", "n", "bytes"))):
             if name != part and waiting:
                 yield _settle(waiting)
                 waiting = []
@@ -202,10 +211,8 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _send(bitmap.value, max(16, size // PART_BYTES))(batches)
 
-    sent = docs.mapInArrow(send, _SENT).checkpoint()
-    parts = sent.where("part is not null").select("part", "ids", "at", "n", "bytes").repartition("part").sortWithinPartitions("part")
-    settled = parts.mapInArrow(_settle_parts, "doc_id long, start long, end long")
-    return settled.unionByName(sent.where("doc_id is not null").select("doc_id", "start", "end"))
+    sent = docs.mapInArrow(send, _SENT).repartition("part").sortWithinPartitions("part")
+    return sent.mapInArrow(_settle_parts, "doc_id long, start long, end long")
 
 
 def without_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
