@@ -25,7 +25,10 @@ def _stats(rows: DataFrame, keys: list[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("amount").cast(TOTAL).alias("_total"),
-        F.stddev_samp(amount_d).alias("std_amount"),
+        # Merging partial deviations leaves rounding noise, so equal amounts are recognised by their range.
+        F.when((F.count(F.lit(1)) > 1) & (F.min("amount") == F.max("amount")), F.lit(0.0))
+        .otherwise(F.stddev_samp(amount_d))
+        .alias("std_amount"),
     ).withColumn("mean_amount", (F.col("_total") / F.col("n")).cast(DoubleType()))
 
 

@@ -178,3 +178,21 @@ def summary_drift(stored: DataFrame, tx: DataFrame) -> DataFrame:
         F.col("stored_count").cast("int"),
         F.col("computed_count").cast("long"),
     )
+
+
+def revenue_trend(tx: DataFrame) -> DataFrame:
+    """Revenue per (tx_date, category) with its seven-day totals and their rate of change.
+
+    Transactions are summed per day first, so the windows see one row per
+    day and category, however many transactions a category has.
+    """
+    daily = tx.groupBy("tx_date", "category").agg(F.sum("amount").cast(TOTAL).alias("total_amount"))
+    day = F.datediff("tx_date", F.lit("1970-01-01").cast("date"))
+    by_day = Window.partitionBy("category").orderBy("_day")
+    last7 = F.sum("total_amount").over(by_day.rangeBetween(-6, 0)).cast(TOTAL)
+    prev7 = F.sum("total_amount").over(by_day.rangeBetween(-13, -7)).cast(TOTAL)
+    sums = daily.withColumn("_day", day).select(
+        "tx_date", "category", "total_amount", last7.alias("last7_total"), prev7.alias("prev7_total")
+    )
+    change = ratio_half_up(cents(F.col("last7_total") - F.col("prev7_total")), cents(F.col("prev7_total")), 4)
+    return sums.withColumn("change_rate", change.cast("decimal(28,4)"))

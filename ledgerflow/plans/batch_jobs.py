@@ -183,3 +183,17 @@ def payload_quarantine_report(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerflow.sources.payloads import quarantine_report
 
     return quarantine_report(T.payload_lines(spark, folder))
+
+
+def dq_log_history_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Run dates that delivered a batch but were never logged; ``passed`` tells an owed row from a gate stop."""
+    gate = V.reject_rate_gate(T.incoming(spark, folder), T.merchant_catalog(spark, folder))
+    logged = spark.read.parquet(f"{folder}/dq_history.parquet").select("run_date")
+    return gate.join(logged, "run_date", "left_anti").select(
+        "run_date", "total_rows", "rejected_rows", "gate_reject_rate", "passed"
+    )
+
+
+def revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date and category: the last seven days' revenue against the seven days before."""
+    return M.revenue_trend(T.stored_transactions(spark, folder))

@@ -31,7 +31,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -63,10 +63,20 @@ class RunOptions:
     done_steps: list = field(default_factory=list)
 
 
-def batch_fingerprint(incoming: DataFrame) -> list[tuple]:
-    """(run_date, rows) of a batch, ascending: one small aggregate, one row per run date."""
-    counts = incoming.groupBy("run_date").agg(F.count(F.lit(1)).alias("n")).collect()
-    return sorted((r.run_date, r.n) for r in counts)
+def content_hash(rows: DataFrame) -> Column:
+    """Sum of row hashes: the same for the same rows in any order, repeats counted; nulls count by their column."""
+    row = F.xxhash64(*rows.columns, *(F.col(c).isNull() for c in rows.columns))
+    return F.coalesce(F.sum(row.cast("decimal(20,0)")), F.lit(0)).cast("string")
+
+
+def batch_fingerprint(incoming: DataFrame, catalog: DataFrame) -> list[tuple]:
+    """(run_date, rows and content) of a batch, ascending: one small aggregate, one row per run date.
+
+    The content covers every column and the merchant catalog, so a corrected batch of the same size is another batch.
+    """
+    rules = catalog.agg(content_hash(catalog)).first()[0]
+    counts = incoming.groupBy("run_date").agg(F.count(F.lit(1)).alias("n"), content_hash(incoming).alias("content")).collect()
+    return sorted((r.run_date, f"{r.n}/{r.content}/{rules}") for r in counts)
 
 
 def run_id_for(fingerprint: list[tuple], opts: RunOptions, name: str = "run") -> str:
@@ -153,7 +163,7 @@ def run_dates(
     """
     opts = opts or RunOptions()
     spark = wh.spark
-    run_id = run_id or run_id_for(batch_fingerprint(incoming), opts)
+    run_id = run_id or run_id_for(batch_fingerprint(incoming, catalog), opts)
     progress = Progress(wh, run_id)
     done = progress.done()
     b = prepare(incoming, catalog, opts)
@@ -276,7 +286,7 @@ def backfill(
     A restarted backfill with the same inputs resumes where it stopped.
     """
     opts = opts or RunOptions()
-    fingerprint = batch_fingerprint(incoming)
+    fingerprint = batch_fingerprint(incoming, catalog)
     size = days_per_pass or max(len(fingerprint), 1)
     for i in range(0, len(fingerprint), size):
         chunk = fingerprint[i : i + size]

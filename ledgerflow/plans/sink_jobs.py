@@ -76,7 +76,7 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run date: rows read, clean, rejected and inserted."""
+    """Load the batches and report per run date: rows read, clean, rejected, and appended by the write."""
     incoming = T.incoming(spark, folder)
     validated = V.with_issues(incoming, T.merchant_catalog(spark, folder))
     counts = validated.groupBy("run_date").agg(
@@ -84,7 +84,7 @@ def run_counts(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(V.is_clean()).alias("rows_clean"),
         F.count_if(~V.is_clean()).alias("rows_rejected"),
     )
-    inserted = new_transactions(spark, folder).groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    inserted = insert_if_absent(spark, folder).groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_inserted"))
     return counts.join(inserted, "run_date", "left").select(
         "run_date", "rows_read", "rows_clean", "rows_rejected",
         F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"),
@@ -183,8 +183,13 @@ def analytics_run(spark: SparkSession, folder: str, day=None) -> DataFrame:
     return result["summary"]
 
 
+def stored_analytics(wh: W.Warehouse, name: str, day) -> str:
+    """Where one date's ``anomalies`` or ``top_spenders`` are stored."""
+    return f"{wh.root}/analytics/{name}/{day}"
+
+
 def analytics_for_day(wh: W.Warehouse, stored: DataFrame, day=None, show: int = 0) -> dict[str, DataFrame]:
-    """Summary with minimum, anomalies and top spenders of one date; exports the summary.
+    """Summary with minimum, anomalies and top spenders of one date, each stored for that date.
 
     With ``show`` > 0 the input and each result are previewed on the console.
     """
@@ -198,6 +203,10 @@ def analytics_for_day(wh: W.Warehouse, stored: DataFrame, day=None, show: int =
         "anomalies": A.zscore_anomalies_window(rows, bind=False),
         "top_spenders": M.top_spenders(rows),
     }
+    for name in ("anomalies", "top_spenders"):
+        path = stored_analytics(wh, name, day)
+        results[name].write.mode("overwrite").parquet(path)
+        results[name] = wh.spark.read.schema(results[name].schema).parquet(path)
     if show:
         from ledgerflow.plans.preview import preview
 

@@ -15,10 +15,11 @@ from pyspark.sql.types import DateType, IntegerType
 from ledgerflow import schema as S
 from ledgerflow.functions.money import MONEY
 
+_END = "~end of line~"
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_PLAIN_INTEGER = r"^[+-]?[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _type_of(value: Column) -> Column:
@@ -38,7 +39,7 @@ def _user_id(value: Column, raw_token: Column) -> Column:
     t = _type_of(value)
     as_text = F.try_variant_get(value, "$", "string")
     is_number = t.isin(*_INT_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    is_int = is_number & raw_token.rlike(r"^-?[0-9]+$")
+    is_int = is_number & raw_token.rlike(r"^-?[0-9]+\z")
     return (
         F.when(is_int, F.try_variant_get(value, "$", "int"))
         .when((t == "STRING") & as_text.rlike(_PLAIN_INTEGER), as_text.try_cast(IntegerType()))
@@ -61,12 +62,19 @@ def _tx_date(value: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse payload lines; adds ``_v`` (the parsed object, null when malformed) and ``well_formed``."""
-    v = F.try_parse_json(F.col("payload"))
-    parsed = lines.withColumn("_v", v)
+    """Parse payload lines; adds ``_v`` (the parsed object, null when malformed) and ``well_formed``.
+
+    The parser ignores what follows the first value.  A line is therefore
+    parsed as the first item of a list with an end mark as the second, so
+    text or another object after the first one makes the line malformed.
+    An object that repeats a key is malformed as well.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), F.col("payload"), F.lit(f',"{_END}"]')))
+    parsed = lines.withColumn("_list", framed).withColumn("_v", F.try_variant_get("_list", "$[0]", "variant"))
+    whole = F.try_variant_get("_list", "$[1]", "string") == _END
     return parsed.withColumn(
-        "well_formed", F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    )
+        "well_formed", F.coalesce(whole & F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
+    ).drop("_list")
 
 
 def bind_lines(parsed: DataFrame) -> DataFrame:

@@ -338,19 +338,22 @@ class GatedLoadJob:
     )
 
     def _decided(self) -> DataFrame:
-        """Decisions so far: run_date, the batch that decided it, and whether it loaded."""
-        schema = StructType(self._DECISION.fields + [StructField("decided_batch", LongType())])
+        """Decisions so far: run_date, the turn that decided it, and whether it loaded."""
+        schema = StructType(self._DECISION.fields + [StructField("decided_turn", LongType())])
         return _read_or_empty(self.spark, f"{self.root}/decisions", schema)
 
-    def _decide(self, batch_id: int, final: bool) -> None:
+    def _decide(self, turn: int, final: bool) -> None:
         """Decide the complete, not yet decided run dates and load those that pass.
 
+        ``turn`` is twice the newest micro-batch, plus one at the end of the
+        stream, so a stream can end, go on and end again.
+
         The chosen rows and decisions are saved before the insert, so a
         repeated decision appends exactly the same rows.
         """
         marks = BatchMarks(self.spark, f"{self.root}/marks")
-        done = marks.done(batch_id)
-        new_path = f"{self.root}/inserted/decided_batch={batch_id}"
+        done = marks.done(turn)
+        new_path = f"{self.root}/inserted/decided_turn={turn}"
         if "decide_select" not in done:
             staged = self._staged()
             latest = staged.agg(F.max("run_date")).first()[0]
@@ -373,8 +376,8 @@ class GatedLoadJob:
             decision = pending.join(ok, "run_date", "left").select(
                 "run_date", F.coalesce("loaded", F.lit(False)).alias("loaded")
             )
-            decision.write.mode("overwrite").parquet(f"{self.root}/decisions/decided_batch={batch_id}")
-            marks.mark(batch_id, "decide_select")
+            decision.write.mode("overwrite").parquet(f"{self.root}/decisions/decided_turn={turn}")
+            marks.mark(turn, "decide_select")
         new = _read_or_empty(self.spark, new_path, _INSERTED)
         W.insert_if_absent(self.wh, new.select(*S.TRANSACTIONS.fieldNames()))
 
@@ -385,18 +388,18 @@ class GatedLoadJob:
             batch.write.mode("overwrite").parquet(f"{self.root}/staged/batch_id={batch_id}")
             marks.mark(batch_id, "stage")
         if "decide" not in done:
-            self._decide(batch_id, final=False)
+            self._decide(2 * batch_id, final=False)
             marks.mark(batch_id, "decide")
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(self.process)
         return _start(writer, available_now)
 
-    FINAL_BATCH = 2**62
-
     def finish(self) -> None:
-        """Decide the dates still held once the stream has ended."""
-        self._decide(self.FINAL_BATCH, final=True)
+        """Decide the dates still held once the stream has ended; the stream may go on later and end again."""
+        newest = self._staged().agg(F.max("batch_id")).first()[0]
+        if newest is not None:
+            self._decide(2 * newest + 1, final=True)
 
     def loaded_rows(self) -> DataFrame:
         """Rows the job inserted, with run date, landing order and load time."""
@@ -405,5 +408,5 @@ class GatedLoadJob:
     def late_rows(self) -> DataFrame:
         """Per run date, rows that arrived after the date was decided."""
         staged = self._staged()
-        j = staged.join(self._decided(), "run_date").where(F.col("batch_id") > F.col("decided_batch"))
+        j = staged.join(self._decided(), "run_date").where(2 * F.col("batch_id") > F.col("decided_turn"))
         return j.groupBy("run_date").agg(F.count(F.lit(1)).alias("late_rows"))

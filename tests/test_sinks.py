@@ -9,9 +9,10 @@ from ledgerflow import schema as S
 from ledgerflow.operators import validation as V
 from ledgerflow.operators import keys as K
 from ledgerflow.plans import daily as D
+from ledgerflow.plans import sink_jobs
 from ledgerflow.plans import warehouse as W
 
-from .frames import DAY, catalog, incoming, stored
+from .frames import DAY, catalog, golden_day, incoming, stored
 
 
 def rows(df, *order):
@@ -181,3 +182,29 @@ def test_daily_run_with_a_changed_batch_runs_again(spark, scratch_dir):
     report = D.daily_run(wh, more, cat, DAY).collect()
     assert [(r.category, str(r.total_amount), r.tx_count) for r in report] == [("food", "40.00", 2)]
     assert sorted(r.tx_id for r in wh.read("transactions").collect()) == ["a", "z"]
+
+
+def test_daily_run_with_a_repaired_batch_of_the_same_size_loads(spark, scratch_dir):
+    wh = W.Warehouse(spark, scratch_dir)
+    cat = catalog(spark)
+    D.daily_run(wh, incoming(spark, [("a", 1, -10.0, "food", DAY, 1)]), cat, DAY)
+    assert wh.read("transactions").count() == 0  # stopped at the gate
+    D.daily_run(wh, incoming(spark, [("a", 1, 10.0, "food", DAY, 1)]), cat, DAY)
+    assert [str(r.amount) for r in wh.read("transactions").collect()] == ["10.00"]
+    assert [r.amount for r in wh.read("bronze").collect()] == [10.0]
+
+
+def test_a_changed_catalog_is_another_run(spark):
+    batch = incoming(spark, [("a", 1, 10.0, "food", DAY, 1)])
+    cat = catalog(spark)
+    same = D.batch_fingerprint(batch, cat.repartition(3))
+    assert D.batch_fingerprint(batch, cat) == same != D.batch_fingerprint(batch, cat.where("category <> 'food'"))
+
+
+def test_analytics_of_a_day_are_stored(spark, scratch_dir):
+    wh = W.Warehouse(spark, scratch_dir)
+    found = sink_jobs.analytics_for_day(wh, golden_day(spark), DAY)
+    read = lambda name: spark.read.parquet(sink_jobs.stored_analytics(wh, name, DAY))
+    assert read("anomalies").count() == found["anomalies"].count() == 1
+    assert read("top_spenders").count() == found["top_spenders"].count() > 0
+    assert wh.read("summary_export").count() == found["summary"].count() == 6

@@ -76,3 +76,14 @@ def test_uniform_profile(spark):
     assert all(Decimal("1.00") <= r.amount <= Decimal("2000.00") for r in rows)
     assert all(1 <= r.user_id <= 500 for r in rows)
     assert max(r.amount for r in rows) > Decimal("1500.00")
+
+
+def test_lines_with_more_than_one_object_are_quarantined(spark):
+    # Made-up partner lines.
+    good = '{"tx_id": "a", "user_id": "7", "amount": 2}'
+    lines = [good, good + " xyz", good + good, good + " ", "[1]", "", '{"tx_id": "b", "user_id": "7\\n", "amount": "1.5\\n"}']
+    rows = [("f", i, text, dt.datetime(2025, 3, 4)) for i, text in enumerate(lines)]
+    frame = spark.createDataFrame(rows, "file_name string, line_no int, payload string, landed_at timestamp")
+    bound, bad = ingest_payloads(frame)
+    assert {(r.line_no, r.user_id, str(r.amount)) for r in bound.collect()} == {(0, 7, "2.00"), (3, 7, "2.00"), (6, None, "None")}
+    assert {r.line_no for r in bad.collect()} == {1, 2, 4, 5}

@@ -109,6 +109,21 @@ def test_gated_load_holds_dates_until_complete(spark, scratch_dir):
     assert wh.read("transactions").count() == 3
 
 
+def test_gated_load_ends_goes_on_and_ends_again(spark, scratch_dir):
+    wh = W.Warehouse(spark, f"{scratch_dir}/wh")
+    job = J.GatedLoadJob(wh, catalog(spark), f"{scratch_dir}/job")
+    landing = f"{scratch_dir}/landing"
+    drop(incoming(spark, [("a", 1, 10.0, "food", DAY, 1)]), landing, "w1")
+    J.drain(job.start(J.incoming_stream(spark, landing), f"{scratch_dir}/ckpt"))
+    job.finish()
+    drop(incoming(spark, [("late", 1, 4.0, "food", DAY, 2), ("b", 1, 3.0, "food", D2, 3)]), landing, "w2")
+    J.drain(job.start(J.incoming_stream(spark, landing), f"{scratch_dir}/ckpt"))
+    job.finish()
+    job.finish()
+    assert sorted((r.tx_id, r.run_date) for r in job.loaded_rows().collect()) == [("a", DAY), ("b", D2)]
+    assert {r.run_date: r.late_rows for r in job.late_rows().collect()} == {DAY: 1}
+
+
 def test_raw_json_lines_files(spark, scratch_dir):
     root = f"{scratch_dir}/drops"
     os.makedirs(f"{root}/drop/2025/03/04")

@@ -7,6 +7,8 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from ledgerflow.operators.anomalies import category_stats
+from ledgerflow.operators.summary import revenue_trend
 from ledgerflow.plans import batch_jobs, sink_jobs
 
 from .conftest import data_dir
@@ -14,6 +16,8 @@ from .helpers import duck
 
 AS_OF = dt.datetime(2025, 4, 10, 6, 0)
 
+from .frames import DAY, stored
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
@@ -98,3 +102,20 @@ def test_synthetic_job_reads_the_catalog(spark, folder):
     cats = {r[0] for r in duckdb.sql(f"SELECT DISTINCT category FROM '{folder}/merchant_catalog.parquet'").fetchall()}
     assert len(rows) == 500 and {r.category for r in rows} <= cats
     assert all(r.tx_date == dt.date(2025, 4, 30) for r in rows)
+
+
+def test_equal_amounts_have_no_deviation(spark):
+    rows = stored(spark, [(f"t{i}", 1, "49.99", "food") for i in range(37)]).repartition(4)
+    assert [r.std_amount for r in category_stats(rows).collect()] == [0.0]
+
+
+def test_revenue_trend(spark):
+    day = lambda n: DAY + dt.timedelta(n)
+    rows = stored(spark, [("a", 1, "60.00", "food", day(0)), ("b", 1, "40.00", "food", day(2)), ("c", 1, "100.00", "food", day(8)),
+                          ("d", 1, "50.00", "food", day(9)), ("e", 1, "5.00", None, day(9))])
+    got = {(r.tx_date, r.category): (str(r.last7_total), str(r.prev7_total), str(r.change_rate)) for r in revenue_trend(rows).collect()}
+    assert got == {
+        (day(0), "food"): ("60.00", "None", "None"), (day(2), "food"): ("100.00", "None", "None"),
+        (day(8), "food"): ("140.00", "60.00", "1.3333"), (day(9), "food"): ("150.00", "100.00", "0.5000"),
+        (day(9), None): ("5.00", "None", "None"),
+    }
