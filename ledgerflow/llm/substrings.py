@@ -4,7 +4,7 @@ Every window of 50 bytes that also starts in a document with a smaller id is rem
 18-byte strings in it, the one with the smallest hash. Equal windows pick equal anchors, so windows are compared only
 where their anchors meet.
 
-1. Anchors are marked in a bitmap of fixed size; a second mark from another document makes an anchor shared.
+1. Anchors that occur in two documents or more are marked in a bitmap of fixed size.
 2. The text around shared anchors is dealt out by anchor, and each window there learns the smallest id that has it. Where
    documents of one batch agree, only the one with the smallest id is sent.
 3. Each document joins its removed stretches and is cut.
@@ -62,41 +62,42 @@ def _anchors(data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bits of each batch's anchors, by slice; `shared` bits stem from two documents of the batch."""
+    """Each batch's anchors, by slice: 32 more bits of their hashes; `shared` ones stem from two documents of the batch."""
     for batch in batches:
-        found = [(h >> np.uint64(64 - MAP_BITS), text) for h, text, _, _ in _anchors(*utf8(batch.column(1)))]
+        found = [(h >> np.uint64(24), text) for h, text, _, _ in _anchors(*utf8(batch.column(1)))]
         if not found:
             continue
-        bits, text = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
-        order = np.argsort(bits, kind="stable")
-        bits, text = bits[order], text[order]
-        new = np.flatnonzero(np.r_[True, bits[1:] != bits[:-1]])
+        keys, text = np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+        order = np.argsort(keys, kind="stable")
+        keys, text = keys[order], text[order]
+        new = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         shared = np.minimum.reduceat(text, new) != np.maximum.reduceat(text, new)
-        bits = bits[new]
-        for own, again in ((bits[~shared], False), (bits[shared], True)):
-            where = (own >> np.uint64(MAP_BITS - 8)).astype(np.int64)
-            cuts = np.searchsorted(where, np.arange(SLICES + 1))
-            low = (own & np.uint64((1 << (MAP_BITS - 8)) - 1)).astype(np.uint32)
-            full = np.flatnonzero(np.diff(cuts))
+        keys = keys[new]
+        for own, again in ((keys[~shared], False), (keys[shared], True)):
+            cuts = np.searchsorted((own >> np.uint64(32)).astype(np.int64), np.arange(SLICES + 1))
+            low, full = (own & _LOW).astype(np.uint32), np.flatnonzero(np.diff(cuts))
             if not len(full):
                 continue
             yield pa.RecordBatch.from_pydict({
-                "slice": full.astype(np.int32), "shared": [again] * len(full), "bits": [low[cuts[s] : cuts[s + 1]].tobytes() for s in full]
+                "slice": full.astype(np.int32), "shared": [again] * len(full), "keys": [low[cuts[s] : cuts[s + 1]].tobytes() for s in full]
             })
 
 
 def _merge_marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    size = 1 << (MAP_BITS - 8)
-    once: dict[int, np.ndarray] = {}
-    twice: dict[int, np.ndarray] = {}
+    """Per slice, a bitmap of the anchors that came from two batches or were shared within one."""
+    once: dict[int, list[np.ndarray]] = {}
+    maps: dict[int, np.ndarray] = {}
+    drop = np.uint32(32 - (MAP_BITS - 8))
     for batch in batches:
-        for part, shared, bits in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            bits = np.frombuffer(bits, np.uint32)
-            seen, more = once.setdefault(part, np.zeros(size, bool)), twice.setdefault(part, np.zeros(size, bool))
-            more[bits if shared else bits[seen[bits]]] = True
-            seen[bits] = True
-    for part, more in twice.items():
-        yield pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int32()), "map": [np.packbits(more).tobytes()]})
+        for part, shared, keys in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            keys, own = np.frombuffer(keys, np.uint32), maps.setdefault(part, np.zeros(1 << (MAP_BITS - 8), bool))
+            if shared:
+                own[keys >> drop] = True
+            once.setdefault(part, []).append(keys)
+    for part, own in maps.items():
+        keys = np.sort(np.concatenate(once.pop(part)))
+        own[keys[1:][keys[1:] == keys[:-1]] >> drop] = True
+        yield pa.RecordBatch.from_pydict({"slice": pa.array([part], pa.int32()), "map": [np.packbits(own).tobytes()]})
 
 
 def _runs_of(ids: np.ndarray, lo: np.ndarray, hi: np.ndarray) -> pa.RecordBatch:
@@ -200,7 +201,7 @@ def _settle_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
     """(doc_id, start, end): bytes of `docs` (doc_id, text) to remove. Stretches of one document may overlap."""
-    marks = docs.mapInArrow(_mark, "slice int, shared boolean, bits binary").repartition("slice")
+    marks = docs.mapInArrow(_mark, "slice int, shared boolean, keys binary").repartition("slice")
     shared = np.zeros(1 << (MAP_BITS - 3), np.uint8)
     step = len(shared) // SLICES
     for row in marks.mapInArrow(_merge_marks, "slice int, map binary").toLocalIterator():
