@@ -27,7 +27,8 @@ BLOCK = 1_024  # vectors in one stored block of a list, about
 COPIES = 4  # lists that a border vector is in, at most
 BORDER = 1.15  # how much farther than the nearest a further list's centroid may be
 REACH = 1.35  # the same for the lists that a query searches
-PROBES = 48  # lists that a query searches, at most
+PROBES = 48  # lists that a query searches, at most; with many lists, one in PROBED of them
+PROBED = 6
 DEGREE = 16
 
 
@@ -123,18 +124,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, vec_id: str =
     n, longest = rows.agg(F.count("*"), F.max(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))).first()
     lists = int(min(LISTS, max(1, n // 128), len(sample)))
     longest = float(longest or 1.0)
+    probes = max(PROBES, lists // PROBED)
     lift = lambda x: np.hstack([x, np.sqrt(np.maximum(longest - (x * x).sum(1), 0))[:, None]])
     graph = CentroidGraph.fit(lift(sample), lists)
 
     def lists_of(query: bool):
         @F.arrow_udf("array<int>")
         def choose(v: pa.Array) -> pa.Array:
-            out = []
-            for first in range(0, len(v), 64):
-                x = _rows(v[first : first + 64], size)
+            out, step = [], max(4, 3000 // probes) if query else 64
+            for first in range(0, len(v), step):
+                x = _rows(v[first : first + step], size)
                 # A query has no length of its own: at the vectors' common length, distance ranks as the inner product does.
                 x = np.hstack([x * np.sqrt(longest / (x * x).sum(1))[:, None], np.zeros((len(x), 1))]) if query else lift(x)
-                found, distance = graph.search(x, PROBES if query else COPIES)
+                found, distance = graph.search(x, probes if query else COPIES)
                 near = distance <= distance[:, :1] * (REACH if query else BORDER) + 1e-9
                 out += [np.unique(f[k]).tolist() for f, k in zip(found, near)]
             return pa.array(out, pa.list_(pa.int32()))
