@@ -5,7 +5,6 @@ import hashlib
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from ledgerflow.llm.decontaminate import benchmark_overlaps
 from ledgerflow.llm.graph import components, local_components

@@ -1,13 +1,11 @@
 """Operators on single texts, against brute force, exact round trips and held-out accuracy."""
 
-import os
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
 from ledgerflow.llm import bpe, pii, toxicity
 from ledgerflow.llm.language import UNKNOWN, fit_languages, identify_languages
