@@ -4,8 +4,9 @@ Detection aggregates per-(date, category) statistics and joins them back to
 the rows instead of using a window partitioned by category: a window would
 put a whole category-day (one of only a handful per day) into one task,
 while the aggregate combines map-side and its output is one row per group.
-Spark sizes the statistics side at run time and broadcasts it when it is
-small; otherwise it plans a shuffle join whose skewed partitions adaptive
+The statistics are stored first, so Spark knows their size when it plans the
+join: it broadcasts them when they are small and leaves the rows where they
+are; otherwise it plans a shuffle join whose skewed partitions adaptive
 execution splits.
 """
 
@@ -18,6 +19,7 @@ from pyspark.sql.types import DecimalType, DoubleType
 from ledgerflow import schema as S
 from ledgerflow.functions.money import MONEY, TOTAL, bind_amount, mean_money
 from ledgerflow.functions.timefn import instant_lit, utc_date
+from ledgerflow.scratch import materialize
 
 
 def _stats(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -59,12 +61,14 @@ def reason_text(category: Column, z_score: Column, amount: Column, avg: Column)
 
 def _scored(rows: DataFrame, null_safe: bool) -> DataFrame:
     keys = ["tx_date", "category"]
-    stats = _stats(rows, keys).select(
-        F.col("tx_date").alias("_s_date"),
-        F.col("category").alias("_s_cat"),
-        "mean_amount",
-        "std_amount",
-        mean_money(F.col("_total"), F.col("n")).alias("category_avg"),
+    stats = materialize(
+        _stats(rows, keys).select(
+            F.col("tx_date").alias("_s_date"),
+            F.col("category").alias("_s_cat"),
+            "mean_amount",
+            "std_amount",
+            mean_money(F.col("_total"), F.col("n")).alias("category_avg"),
+        )
     )
     if null_safe:
         cond = rows["tx_date"].eqNullSafe(stats["_s_date"]) & rows["category"].eqNullSafe(stats["_s_cat"])

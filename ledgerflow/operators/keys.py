@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
 from ledgerflow.functions.timefn import utc_time_on
+from ledgerflow.operators import validation as V
+from ledgerflow.scratch import materialize
 
 
 def first_wins(df: DataFrame, key: str = "tx_id", order: tuple[str, ...] = ("ingest_seq",)) -> DataFrame:
@@ -31,22 +33,15 @@ def first_wins(df: DataFrame, key: str = "tx_id", order: tuple[str, ...] = ("ing
     )
 
 
-def loadable_candidates(clean: DataFrame, gate: DataFrame) -> DataFrame:
-    """Clean rows of run dates that pass the gate and are not blocked.
+def loadable_rows(validated: DataFrame, limit=S.GATE_LIMIT) -> DataFrame:
+    """Clean rows of the run dates that may load.
 
-    A date is blocked when one of its clean rows has a null user_id or
-    tx_date, which the stored table would refuse.  ``gate`` carries
-    ``run_date`` and ``passed``; both inputs are per-date, small tables that
-    Spark can broadcast.
+    The dates are computed first and stored, one row each.  Spark then knows
+    how small they are and filters the rows without shuffling them.
     """
-    blocked = (
-        clean.groupBy("run_date")
-        .agg(F.count_if(F.col("user_id").isNull() | F.col("tx_date").isNull()).alias("_bad"))
-        .where(F.col("_bad") == 0)
-        .select("run_date")
-    )
-    ok = gate.where(F.col("passed")).select("run_date").join(blocked, "run_date", "left_semi")
-    return clean.join(ok, "run_date", "left_semi").select(*clean.columns)
+    dates = materialize(V.loadable_dates(validated, limit))
+    clean = V.clean_columns(validated.where(V.is_clean()))
+    return clean.join(dates, "run_date", "left_semi").select(*clean.columns)
 
 
 def first_candidates(
@@ -73,9 +68,6 @@ def select_new_transactions(
     return first.join(stored.select("tx_id"), "tx_id", "left_anti").select(*first.columns)
 
 
-_BYTES_PER_ID = 64  # a tx_id plus hash-table overhead in a broadcast relation
-
-
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40}
 
 
@@ -87,10 +79,24 @@ def parse_size(text: str) -> int:
     return int(float(m.group(1)) * _SIZE_UNITS[m.group(2)])
 
 
-def broadcast_row_limit(spark) -> int:
-    """Rows of tx_ids that fit under the session's broadcast threshold (0 when disabled)."""
-    threshold = parse_size(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
-    return max(threshold, 0) // _BYTES_PER_ID
+_ENTRY_BYTES = 64  # what a key costs in a broadcast table besides its text
+
+
+def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose tx_id is not among the stored ones.
+
+    An anti-join cannot broadcast its left side, so it would shuffle every
+    stored tx_id also for a few rows.  While the ids of ``rows`` measure less
+    than the broadcast threshold, they are broadcast to find the stored ones
+    among them, and only those are taken away.  Larger sets use the plain
+    anti-join.  ``rows`` is read more than once, so it should be a stored table.
+    """
+    threshold = parse_size(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+    size = rows.agg(F.sum(F.octet_length("tx_id") + F.lit(_ENTRY_BYTES))).first()[0] or 0
+    seen = stored.select("tx_id")
+    if size <= threshold:
+        seen = seen.join(F.broadcast(rows.select("tx_id")), "tx_id", "left_semi")
+    return rows.join(seen, "tx_id", "left_anti").select(*rows.columns)
 
 
 def select_new_for_small_batch(
@@ -99,22 +105,8 @@ def select_new_for_small_batch(
     order: tuple[str, ...] = ("ingest_seq",),
     load_hour: int = S.LOAD_HOUR_UTC,
 ) -> DataFrame:
-    """:func:`select_new_transactions` for a batch that is small next to the stored table.
-
-    A left anti-join cannot broadcast its left side, so it would shuffle
-    every stored tx_id for each small batch.  When the batch's first
-    candidates are counted under the broadcast threshold, their ids are
-    broadcast into a semi-join over the stored ids (no shuffle of the stored
-    side), and the batch is anti-joined with that small result.  Above the
-    threshold this is the plain anti-join.
-    """
-    first = first_candidates(candidates, order, load_hour)
-    limit = broadcast_row_limit(candidates.sparkSession)
-    if limit == 0 or first.count() > limit:
-        return first.join(stored.select("tx_id"), "tx_id", "left_anti").select(*first.columns)
-    ids = F.broadcast(first.select("tx_id"))
-    seen = stored.select("tx_id").join(ids, "tx_id", "left_semi")
-    return first.join(seen, "tx_id", "left_anti").select(*first.columns)
+    """:func:`select_new_transactions` for a batch that may be small next to the stored table."""
+    return not_stored(materialize(first_candidates(candidates, order, load_hour)), stored)
 
 
 def batch_first_wins(clean: DataFrame) -> DataFrame:

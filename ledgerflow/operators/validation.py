@@ -68,8 +68,8 @@ def validation_issues(incoming: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_issues(incoming, catalog).select("ingest_seq", "run_date", "tx_id", "issues")
 
 
-def clean_columns(df: DataFrame) -> DataFrame:
-    """Project validated rows to the clean transaction layout."""
+def clean_columns(df: DataFrame, *also: str) -> DataFrame:
+    """Project validated rows to the clean transaction layout, followed by the columns ``also``."""
     return df.select(
         "tx_id",
         "user_id",
@@ -80,6 +80,7 @@ def clean_columns(df: DataFrame) -> DataFrame:
         "tx_date",
         "run_date",
         "ingest_seq",
+        *also,
     )
 
 
@@ -107,6 +108,11 @@ def _limit_lit(limit) -> Column:
     return F.lit(Decimal(str(limit))).cast(DecimalType(20, 10))
 
 
+def within_limit(rejected: Column, total: Column, limit=S.GATE_LIMIT) -> Column:
+    """Whether at most ``limit`` of the rows are rejected, compared in exact decimals without rounding."""
+    return ~(rejected.cast(DecimalType(20, 0)) > _limit_lit(limit) * total.cast(DecimalType(20, 0)))
+
+
 def gate_from_counts(counts: DataFrame, limit=S.GATE_LIMIT) -> DataFrame:
     """Gate decision from per-date ``total_rows`` and ``rejected_rows``.
 
@@ -116,7 +122,7 @@ def gate_from_counts(counts: DataFrame, limit=S.GATE_LIMIT) -> DataFrame:
     total = F.col("total_rows")
     rejected = F.col("rejected_rows")
     rate = F.coalesce(ratio_half_up(rejected, total, 4, 6), F.lit(0).cast(DecimalType(6, 4)))
-    passed = ~(rejected.cast(DecimalType(20, 0)) > _limit_lit(limit) * total.cast(DecimalType(20, 0)))
+    passed = within_limit(rejected, total, limit)
     return counts.select(
         "run_date",
         total.cast("long").alias("total_rows"),
@@ -136,6 +142,21 @@ def reject_rate_gate(incoming: DataFrame, catalog: DataFrame, limit=S.GATE_LIMIT
     return gate_from_counts(counts, limit)
 
 
+def is_refused() -> Column:
+    """A row that the stored table would refuse although it breaks no validation rule."""
+    return F.col("user_id").isNull() | F.col("tx_date").isNull()
+
+
+def loadable_dates(validated: DataFrame, limit=S.GATE_LIMIT) -> DataFrame:
+    """Run dates whose batch may load: it passes the gate and no clean row lacks a user or a date."""
+    counts = validated.groupBy("run_date").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(~is_clean()).alias("rejected"),
+        F.count_if(is_clean() & is_refused()).alias("refused"),
+    )
+    return counts.where(within_limit(F.col("rejected"), F.col("total"), limit) & (F.col("refused") == 0)).select("run_date")
+
+
 def _rule_violated(rule: str) -> Column:
     return {
         "tx_id null": F.col("tx_id").isNull(),
@@ -170,15 +191,6 @@ def constraint_violations(incoming: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def blocked_dates(clean: DataFrame) -> DataFrame:
-    """Run dates with a clean row that the stored table would refuse (null user_id or tx_date)."""
-    return (
-        clean.groupBy("run_date")
-        .agg(F.count_if(F.col("user_id").isNull() | F.col("tx_date").isNull()).alias("_bad"))
-        .select("run_date", (F.col("_bad") > 0).alias("blocked"))
-    )
-
-
 def stored_constraint_audit(transactions: DataFrame) -> DataFrame:
     """Per rule of the stored transaction table, the rows breaking it (zeros included)."""
     aggs = [F.count_if(F.coalesce(_rule_violated(r), F.lit(False))).alias(r) for r in S.STORED_RULES]

@@ -42,7 +42,7 @@ from ledgerflow.operators import keys as K
 from ledgerflow.operators import summary as M
 from ledgerflow.operators import validation as V
 from ledgerflow.plans import warehouse as W
-from ledgerflow.sources.tables import day_slice
+from ledgerflow.sources.tables import day_slice, on_dates
 
 STEPS = ("stage", "select", "load", "publish")
 
@@ -124,23 +124,14 @@ def prepare(incoming: DataFrame, catalog: DataFrame, opts: RunOptions) -> DayBat
         F.count(F.lit(1)).alias("total_rows"), F.count_if(~V.is_clean()).alias("rejected_rows")
     )
     gate = V.gate_from_counts(counts, opts.gate_limit)
-    clean = V.clean_columns(validated.where(V.is_clean()))
-    blocked = V.blocked_dates(clean)
-    completed = (
-        gate.where(F.col("passed"))
-        .select("run_date")
-        .join(blocked, "run_date", "left")
-        .where(~F.coalesce(F.col("blocked"), F.lit(False)))
-        .select("run_date")
-    )
+    completed = V.loadable_dates(validated, opts.gate_limit)
     return DayBatch(incoming, validated, gate, completed)
 
 
 def visible_rows(wh: W.Warehouse, inserted: DataFrame, completed: DataFrame) -> DataFrame:
     """Stored rows each completed date d sees: tx_date = d, minus rows inserted by later run dates."""
-    dates = completed.select(F.col("run_date").alias("tx_date"))
-    stored = wh.read("transactions").join(dates, "tx_date", "left_semi")
-    later = inserted.join(dates, "tx_date", "left_semi").where(F.col("run_date") > F.col("tx_date"))
+    stored = on_dates(wh.read("transactions"), completed)
+    later = on_dates(inserted, completed).where(F.col("run_date") > F.col("tx_date"))
     return stored.join(later.select("tx_id"), "tx_id", "left_anti")
 
 
@@ -237,7 +228,7 @@ _INSERTED = StructType(
 
 def kpi_report(wh: W.Warehouse, completed: DataFrame, inserted: DataFrame, opts: RunOptions) -> DataFrame:
     """Per completed date and category: total, count, share, the date's anomaly count and status."""
-    rows = visible_rows(wh, inserted, completed)
+    rows = W.materialize(visible_rows(wh, inserted, completed))
     shares = M.revenue_share(rows).select("summary_date", "category", "total_amount", "tx_count", "revenue_share")
     alerts = A.alert_status(rows.select("tx_date"), A.zscore_anomalies(rows, opts.z_threshold), opts.alert_threshold)
     return shares.join(alerts.withColumnRenamed("tx_date", "summary_date"), "summary_date", "left").select(

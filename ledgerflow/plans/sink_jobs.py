@@ -21,6 +21,7 @@ from ledgerflow.operators import summary as M
 from ledgerflow.operators import validation as V
 from ledgerflow.plans import daily as D
 from ledgerflow.plans import warehouse as W
+from ledgerflow.scratch import materialize, scratch_root
 from ledgerflow.sources import tables as T
 
 SUMMARY_FROM = "2025-03-01"
@@ -39,7 +40,7 @@ _ADOPT = {
 def open_warehouse(spark: SparkSession, folder: str, adopt: tuple[str, ...] = (), root: str | None = None) -> W.Warehouse:
     """A warehouse at ``root`` (default: a new scratch folder) built on stored tables of ``folder``."""
     base = {name: T.read_table(spark, folder, _ADOPT[name]) for name in adopt}
-    return W.Warehouse(spark, root or W.scratch_root(spark), base)
+    return W.Warehouse(spark, root or scratch_root(spark), base)
 
 
 def bronze_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,9 +60,7 @@ def rejected_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_candidates(spark: SparkSession, folder: str, limit=S.GATE_LIMIT) -> DataFrame:
     """Clean rows of run dates that pass the gate and are not blocked."""
-    incoming = T.incoming(spark, folder)
-    catalog = T.merchant_catalog(spark, folder)
-    return K.loadable_candidates(V.clean_transactions(incoming, catalog), V.reject_rate_gate(incoming, catalog, limit))
+    return K.loadable_rows(V.with_issues(T.incoming(spark, folder), T.merchant_catalog(spark, folder)), limit)
 
 
 def new_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,10 +68,14 @@ def new_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return K.select_new_transactions(load_candidates(spark, folder), T.stored_transactions(spark, folder))
 
 
+def load_batches(wh: W.Warehouse, folder: str) -> DataFrame:
+    """Load the incoming batches of ``folder`` into ``wh``; returns the inserted rows."""
+    return W.insert_if_absent(wh, materialize(K.first_candidates(load_candidates(wh.spark, folder))))
+
+
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Load new clean transactions, skipping ids stored on any date; returns the inserted rows."""
-    wh = open_warehouse(spark, folder, ("transactions",))
-    return W.insert_if_absent(wh, K.first_candidates(load_candidates(spark, folder)))
+    return load_batches(open_warehouse(spark, folder, ("transactions",)), folder)
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,9 +145,8 @@ def dq_log_upsert(spark: SparkSession, folder: str, limit=S.GATE_LIMIT) -> DataF
 def touched_dates_resummary(spark: SparkSession, folder: str, as_of=RESUMMARY_AS_OF) -> DataFrame:
     """After a load, recompute and upsert the summary of every tx_date that received rows."""
     wh = open_warehouse(spark, folder, ("transactions", "daily_summary"))
-    inserted = W.insert_if_absent(wh, K.first_candidates(load_candidates(spark, folder)))
-    touched = inserted.select("tx_date").distinct()
-    rows = wh.read("transactions").join(touched, "tx_date", "left_semi")
+    inserted = load_batches(wh, folder)
+    rows = T.on_dates(wh.read("transactions"), inserted.select("tx_date"))
     return W.upsert_summary(wh, fresh_summary(rows, instant_lit(as_of)))
 
 

@@ -16,8 +16,6 @@ on a cluster must be a shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +23,8 @@ from pyspark.sql.types import StructType
 
 from ledgerflow import schema as S
 from ledgerflow.functions.timefn import utc_date
+from ledgerflow.operators import keys as K
+from ledgerflow.scratch import materialize
 
 TABLES: dict[str, tuple[StructType, str]] = {
     "transactions": (S.TRANSACTIONS, "tx_date"),
@@ -40,37 +40,6 @@ TABLES: dict[str, tuple[StructType, str]] = {
 _POSITIVE = 0x7FFFFFFFFFFFFFFF
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, taken from ``spark.checkpoint.dir`` when needed."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir()
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table under the checkpoint directory and read it back.
-
-    This cuts the lineage to the tables it was computed from in one pass
-    (an eager RDD checkpoint would compute the rows twice) and keeps the
-    rows columnar.
-    """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
-def scratch_root(spark: SparkSession, prefix: str = "warehouse") -> str:
-    """A new, unique folder under the checkpoint directory for a throwaway warehouse."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-
-
 def fresh_ids(df: DataFrame, key: str, existing_ids: DataFrame, salt: str) -> DataFrame:
     """Add ``id``: a positive 64-bit hash of ``key``, re-hashed once if it collides with a used id.
 
@@ -234,8 +203,9 @@ def quarantine(wh: Warehouse, rejected: DataFrame, run_dates: DataFrame) -> None
     leaves rows of an earlier attempt behind.
     """
     rejected = materialize(rejected)
+    run_dates = materialize(run_dates.select("run_date").distinct())  # may be read from the table replaced next
     wh.replace_partitions("quarantine", rejected)
-    clean_dates = run_dates.select("run_date").distinct().join(
+    clean_dates = run_dates.join(
         rejected.select("run_date").distinct(), "run_date", "left_anti"
     )
     stale = wh.read("quarantine").select("run_date").distinct().join(clean_dates, "run_date", "left_semi")
@@ -245,12 +215,11 @@ def quarantine(wh: Warehouse, rejected: DataFrame, run_dates: DataFrame) -> None
 def insert_if_absent(wh: Warehouse, new_rows: DataFrame) -> DataFrame:
     """Append rows whose tx_id is not stored yet; returns the rows appended.
 
-    ``new_rows`` must hold one row per tx_id.  The anti-join runs against the
+    ``new_rows`` must hold one row per tx_id.  They are compared with the
     table as it is now, so repeating the call (also after a partial write)
     appends only what is still missing.
     """
-    stored_ids = wh.read("transactions").select("tx_id")
-    todo = materialize(new_rows.join(stored_ids, "tx_id", "left_anti"))
+    todo = materialize(K.not_stored(new_rows, wh.read("transactions")))
     wh.append("transactions", todo)
     return todo
 

@@ -77,21 +77,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     ).drop("_list")
 
 
-def bind_lines(parsed: DataFrame) -> DataFrame:
-    """Bind well-formed lines to the transaction columns.
+def bind_lines(parsed: DataFrame, *also: str) -> DataFrame:
+    """Bind parsed lines to the transaction columns.
 
     Keys bind by exact name and unknown keys are ignored.  Strings bind only
     from JSON strings; user_id from a JSON integer or an all-digit string in
     int range; amount from a JSON number or a plain decimal string, rounded
     half-up to 2 places; tx_date from 'yyyy-mm-dd' text that is a real date.
-    A missing currency becomes PLN.
+    A missing currency becomes PLN.  The columns ``also`` are carried along.
     """
     v = F.col("_v")
 
     def get(key: str) -> Column:
         return F.variant_get(v, f"$.{key}", "variant")
 
-    return parsed.where(F.col("well_formed")).select(
+    return parsed.select(
         "file_name",
         "line_no",
         _string(get("tx_id")).alias("tx_id"),
@@ -102,6 +102,7 @@ def bind_lines(parsed: DataFrame) -> DataFrame:
         _string(get("category")).alias("category"),
         _tx_date(get("tx_date")).alias("tx_date"),
         "landed_at",
+        *also,
     )
 
 
@@ -113,7 +114,7 @@ def malformed_lines(parsed: DataFrame) -> DataFrame:
 def ingest_payloads(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(bound rows, quarantined lines) of partner payload lines."""
     parsed = parse_lines(lines)
-    return bind_lines(parsed), malformed_lines(parsed)
+    return bind_lines(parsed.where(F.col("well_formed"))), malformed_lines(parsed)
 
 
 def quarantine_report(lines: DataFrame) -> DataFrame:

@@ -22,6 +22,11 @@ def incoming(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tx_incoming")
 
 
+def feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction batches in the order in which they reach the streaming load."""
+    return read_table(spark, folder, "tx_feed")
+
+
 def stored_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Clean transactions stored by earlier runs."""
     return read_table(spark, folder, "tx_loaded")
@@ -52,6 +57,16 @@ def day_slice(df: DataFrame, day, column: str = "tx_date") -> DataFrame:
     return df.where(F.col(column) == date_lit(day))
 
 
+def on_dates(df: DataFrame, dates: DataFrame, column: str = "tx_date") -> DataFrame:
+    """Keep the rows whose ``column`` is one of ``dates`` (one column of dates, repeats allowed).
+
+    There is one value per calendar day at most.  They become literals of the
+    filter, so only their partitions are scanned and no row is shuffled.
+    """
+    days = [r[0] for r in dates.distinct().collect() if r[0] is not None]
+    return df.where(F.col(column).isin(days))
+
+
 def latest_date(df: DataFrame, column: str = "tx_date"):
     """The latest business date of a table (a one-row aggregate)."""
     return df.agg(F.max(column)).first()[0]

@@ -27,9 +27,11 @@ from ledgerflow import schema as S
 from ledgerflow.functions.timefn import utc_date
 from ledgerflow.operators import anomalies as A
 from ledgerflow.operators import keys as K
+from ledgerflow.operators import lateness as L
 from ledgerflow.operators import validation as V
 from ledgerflow.plans import warehouse as W
 from ledgerflow.sources.payloads import ingest_payloads
+from ledgerflow.sources.tables import on_dates
 
 _MARKS = StructType([StructField("batch_id", LongType(), False), StructField("step", StringType(), False)])
 
@@ -258,8 +260,7 @@ class LoadJob:
     def alerts(self) -> DataFrame:
         return _read_or_empty(self.spark, f"{self.root}/alerts", _ALERTS).select("tx_date", "anomaly_count", "status")
 
-    def _write_alerts(self, dates: DataFrame) -> None:
-        rows = self.wh.read("transactions").join(dates, "tx_date", "left_semi")
+    def _write_alerts(self, rows: DataFrame) -> None:
         status = A.stored_alert_status(rows, self.alert_threshold, self.z_threshold)
         (
             status.write.mode("overwrite")
@@ -272,7 +273,7 @@ class LoadJob:
         """Alert status of every stored date before the stream starts (safe to repeat)."""
         marks = BatchMarks(self.spark, f"{self.root}/marks")
         if "alerts" not in marks.done(-1):
-            self._write_alerts(self.wh.read("transactions").select("tx_date").distinct())
+            self._write_alerts(self.wh.read("transactions"))
             marks.mark(-1, "alerts")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -300,7 +301,7 @@ class LoadJob:
             )
             marks.mark(batch_id, "totals")
         if "alerts" not in done:
-            self._write_alerts(rows.select("tx_date").distinct())
+            self._write_alerts(on_dates(self.wh.read("transactions"), rows.select("tx_date")))
             marks.mark(batch_id, "alerts")
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -315,8 +316,9 @@ class GatedLoadJob:
 
     A run date is complete when a row of a later run date arrives, or when
     the stream ends (:meth:`finish`).  Its gate and null-key block are decided
-    over all its staged rows; rows arriving after the decision are not
-    loaded and are counted per date by :meth:`late_rows`.
+    over the rows that had arrived by then; later ones are not loaded and are
+    counted per date by :meth:`late_rows`.  Staged rows are stored by run
+    date, and each decision reads only the dates that it decides.
     """
 
     wh: W.Warehouse
@@ -333,12 +335,17 @@ class GatedLoadJob:
             self.spark, f"{self.root}/staged", StructType(S.INCOMING.fields + [StructField("batch_id", LongType())])
         )
 
+    def _closing_points(self) -> DataFrame:
+        """Where each run date seen so far closes; every micro-batch adds one small row per date to what this reads."""
+        schema = StructType([StructField("run_date", S.INCOMING["run_date"].dataType), StructField("first_seq", LongType())])
+        return W.materialize(L.closing_points(_read_or_empty(self.spark, f"{self.root}/arrivals", schema)))
+
     _DECISION = StructType(
         [StructField("run_date", S.INCOMING["run_date"].dataType), StructField("loaded", S.GATE["passed"].dataType)]
     )
 
     def _decided(self) -> DataFrame:
-        """Decisions so far: run_date, the turn that decided it, and whether it loaded."""
+        """Decisions so far: run_date, the turn that decided it, and whether it loaded (null: no row was in time)."""
         schema = StructType(self._DECISION.fields + [StructField("decided_turn", LongType())])
         return _read_or_empty(self.spark, f"{self.root}/decisions", schema)
 
@@ -355,27 +362,21 @@ class GatedLoadJob:
         done = marks.done(turn)
         new_path = f"{self.root}/inserted/decided_turn={turn}"
         if "decide_select" not in done:
-            staged = self._staged()
-            latest = staged.agg(F.max("run_date")).first()[0]
-            if latest is None:
-                return
-            pending = staged.select("run_date").distinct().join(self._decided(), "run_date", "left_anti")
+            # A repeated turn decides its own dates again.
+            decided = self._decided().where(F.col("decided_turn") != turn)
+            pending = self._closing_points().join(decided, "run_date", "left_anti")
             if not final:
-                pending = pending.where(F.col("run_date") < F.lit(latest))
-            rows = staged.join(pending, "run_date", "left_semi").drop("batch_id")
-            validated = V.with_issues(rows, self.catalog)
-            counts = validated.groupBy("run_date").agg(
-                F.count(F.lit(1)).alias("total_rows"), F.count_if(~V.is_clean()).alias("rejected_rows")
-            )
-            gate = V.gate_from_counts(counts, self.gate_limit)
-            clean = V.clean_columns(validated.where(V.is_clean()))
-            candidates = K.loadable_candidates(clean, gate)
-            new = K.select_new_for_small_batch(candidates, self.wh.read("transactions"))
+                pending = pending.where(F.col("closes_at").isNotNull())
+            staged = on_dates(self._staged(), pending.select("run_date"), "run_date")
+            in_time = staged.join(pending, "run_date").where(~L.is_late())
+            validated = V.with_issues(in_time, self.catalog)
+            new = K.select_new_for_small_batch(K.loadable_rows(validated, self.gate_limit), self.wh.read("transactions"))
             new.write.mode("overwrite").parquet(new_path)
-            ok = candidates.select("run_date").distinct().withColumn("loaded", F.lit(True))
-            decision = pending.join(ok, "run_date", "left").select(
-                "run_date", F.coalesce("loaded", F.lit(False)).alias("loaded")
+            ok = V.loadable_dates(validated, self.gate_limit).withColumn("_ok", F.lit(True))
+            judged = in_time.select("run_date").distinct().join(ok, "run_date", "left").select(
+                "run_date", F.coalesce("_ok", F.lit(False)).alias("loaded")
             )
+            decision = pending.select("run_date").join(judged, "run_date", "left")
             decision.write.mode("overwrite").parquet(f"{self.root}/decisions/decided_turn={turn}")
             marks.mark(turn, "decide_select")
         new = _read_or_empty(self.spark, new_path, _INSERTED)
@@ -385,7 +386,8 @@ class GatedLoadJob:
         marks = BatchMarks(self.spark, f"{self.root}/marks")
         done = marks.done(batch_id)
         if "stage" not in done:
-            batch.write.mode("overwrite").parquet(f"{self.root}/staged/batch_id={batch_id}")
+            batch.write.mode("overwrite").partitionBy("run_date").parquet(f"{self.root}/staged/batch_id={batch_id}")
+            L.first_arrivals(batch).write.mode("overwrite").parquet(f"{self.root}/arrivals/batch_id={batch_id}")
             marks.mark(batch_id, "stage")
         if "decide" not in done:
             self._decide(2 * batch_id, final=False)
@@ -406,7 +408,9 @@ class GatedLoadJob:
         return _read_or_empty(self.spark, f"{self.root}/inserted", _INSERTED).select(*_INSERTED.fieldNames())
 
     def late_rows(self) -> DataFrame:
-        """Per run date, rows that arrived after the date was decided."""
-        staged = self._staged()
-        j = staged.join(self._decided(), "run_date").where(2 * F.col("batch_id") > F.col("decided_turn"))
-        return j.groupBy("run_date").agg(F.count(F.lit(1)).alias("late_rows"))
+        """Per run date with late rows: how many arrived after the date was decided, and whether it was loaded."""
+        rows = self._staged().join(self._closing_points(), "run_date").join(W.materialize(self._decided()), "run_date")
+        late = L.is_late() | (2 * F.col("batch_id") > F.col("decided_turn"))
+        return rows.where(late).groupBy("run_date").agg(
+            F.count(F.lit(1)).alias("late_rows"), F.first("loaded").alias("loaded")
+        )

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("tx_incoming", "tx_payloads", "tx_loaded", "anomaly_log", "category_daily", "dq_history", "merchant_catalog")
+TABLES = ("tx_incoming", "tx_feed", "tx_payloads", "tx_loaded", "anomaly_log", "category_daily", "dq_history", "merchant_catalog")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

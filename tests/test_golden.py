@@ -11,6 +11,7 @@ from ledgerflow.operators import keys as K
 from ledgerflow.operators import report as R
 from ledgerflow.operators import summary as M
 from ledgerflow.operators import validation as V
+from ledgerflow.plans.after_load import with_repaired_category
 
 from .frames import DAY, catalog, golden_day, incoming, stored
 
@@ -210,6 +211,14 @@ def test_small_batch_selection_equals_anti_join(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_only_misspelt_categories_are_repaired(spark):
+    names = [" Food", "food", "FOOD ", "foods", "", "Tax", None]
+    rows = incoming(spark, [(str(i), 1, 1.0, c) for i, c in enumerate(names)])
+    known = spark.createDataFrame([("m", "food"), ("n", "food"), ("o", "TAX"), ("p", "tax")], "merchant string, category string")
+    got = with_repaired_category(rows, known).select("tx_id", "category", "received_category").collect()
+    assert sorted(map(tuple, got)) == [("0", "food", " Food"), ("2", "food", "FOOD ")]
+
+
 def test_size_settings_parse():
     from ledgerflow.operators.keys import parse_size
 

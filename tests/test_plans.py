@@ -4,9 +4,13 @@ import datetime as dt
 
 import pytest
 
+from ledgerflow import schema as S
 from ledgerflow.operators import anomalies as A
-from ledgerflow.plans import batch_jobs
+from ledgerflow.operators import keys as K
+from ledgerflow.plans import batch_jobs, sink_jobs
+from ledgerflow.plans import daily as D
 from ledgerflow.plans import warehouse as W
+from ledgerflow.scratch import materialize
 from ledgerflow.sources import tables as T
 
 from .conftest import data_dir
@@ -39,9 +43,37 @@ def test_warehouse_reads_prune_date_partitions(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(tx_date" in text and "(tx_date#" in text
 
 
-def test_zscore_uses_aggregate_and_join_not_window(spark):
-    text = plan(A.zscore_anomalies(T.stored_transactions(spark, data_dir("sf0.001"))))
-    assert "Window" not in text and "HashAggregate" in text and "Join" in text
+@pytest.fixture()
+def low_threshold(spark):
+    """A broadcast threshold below the size of the stored transactions, as for any large store."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "200k")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_zscore_leaves_the_transactions_where_they_are(spark, low_threshold):
+    text = plan(A.zscore_anomalies(T.stored_transactions(spark, data_dir("sf0.01"))))
+    assert "Window" not in text and "BroadcastHashJoin" in text and "hashpartitioning" not in text
+
+
+def test_load_candidates_are_not_shuffled_to_meet_their_dates(spark, low_threshold):
+    text = plan(sink_jobs.load_candidates(spark, data_dir("sf0.01")))
+    assert "hashpartitioning(run_date" not in text and "LeftSemi" in text
+
+
+def test_small_loads_do_not_shuffle_stored_ids(spark, low_threshold):
+    stored = T.stored_transactions(spark, data_dir("sf0.01"))
+    text = plan(K.not_stored(materialize(stored.limit(5)), stored))
+    assert "BroadcastHashJoin [tx_id" in text and "LeftSemi, BuildRight" in text
+
+
+def test_a_daily_run_scans_only_its_date(spark, scratch_dir):
+    wh = W.Warehouse(spark, scratch_dir)
+    wh.adopt("transactions", T.stored_transactions(spark, data_dir("sf0.001")))
+    day = spark.createDataFrame([(dt.date(2025, 3, 1),)], "run_date date")
+    inserted = spark.createDataFrame([], S.CLEAN)
+    text = plan(D.visible_rows(wh, inserted, day))
+    assert "(tx_date#" in text.split("PartitionFilters: [")[1].split("]")[0]
 
 
 def test_overall_rank_limits_before_single_partition(spark):

@@ -2,17 +2,18 @@
 
 import pytest
 
-from ledgerflow.plans import batch_jobs, reference_sql, sink_jobs
+from ledgerflow.plans import after_load, batch_jobs, reference_sql, sink_jobs
 
 from .conftest import data_dir
 from .helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 
 def job(name):
-    return getattr(batch_jobs, name, None) or getattr(sink_jobs, name)
+    return next(getattr(module, name) for module in MODULES if hasattr(module, name))
 
 
-JOBS = [n for n in reference_sql.names() if hasattr(batch_jobs, n) or hasattr(sink_jobs, n)]
+MODULES = (batch_jobs, sink_jobs, after_load)
+JOBS = [n for n in reference_sql.names() if any(hasattr(module, n) for module in MODULES)]
 ORDERED = {"recent_anomalies", "dq_trend", "revenue_share_history", "category_summary", "revenue_share"}
 
 

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from ledgerflow.operators import validation as V
 from ledgerflow.plans import warehouse as W
 from ledgerflow.streaming import jobs as J
@@ -124,6 +126,37 @@ def test_gated_load_ends_goes_on_and_ends_again(spark, scratch_dir):
     assert {r.run_date: r.late_rows for r in job.late_rows().collect()} == {DAY: 1}
 
 
+def test_lateness_follows_landing_order_within_one_micro_batch(spark, scratch_dir):
+    job = J.GatedLoadJob(W.Warehouse(spark, f"{scratch_dir}/wh"), catalog(spark), f"{scratch_dir}/job")
+    rows = [("a", 1, 10.0, "food", DAY, 1), ("b", 1, 3.0, "food", D3, 2), ("late", 1, 4.0, "food", DAY, 3),
+            ("late", 1, 4.0, "food", DAY, 3), ("never in time", 1, 4.0, "food", D2, 4)]
+    drop(incoming(spark, rows), f"{scratch_dir}/landing", "w1")
+    J.drain(job.start(J.incoming_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/ckpt"))
+    job.finish()
+    assert sorted(r.tx_id for r in job.loaded_rows().collect()) == ["a", "b"]
+    assert {tuple(r) for r in job.late_rows().collect()} == {(DAY, 2, True), (D2, 1, None)}
+
+
+def test_gated_load_stopped_inside_a_micro_batch_loses_nothing(spark, scratch_dir, monkeypatch):
+    wh = W.Warehouse(spark, f"{scratch_dir}/wh")
+    job = J.GatedLoadJob(wh, catalog(spark), f"{scratch_dir}/job")
+    batch = incoming(spark, [("a", 1, 10.0, "food", DAY, 1), ("b", 1, 3.0, "food", D2, 2)])
+    mark = J.BatchMarks.mark
+
+    def stop(self, batch_id, step):
+        if step == "decide_select":
+            raise RuntimeError("stopped")
+        mark(self, batch_id, step)
+
+    monkeypatch.setattr(J.BatchMarks, "mark", stop)
+    with pytest.raises(RuntimeError):
+        job.process(batch, 0)
+    monkeypatch.undo()
+    job.process(batch, 0)
+    job.finish()
+    assert sorted(r.tx_id for r in wh.read("transactions").collect()) == ["a", "b"]
+
+
 def test_raw_json_lines_files(spark, scratch_dir):
     root = f"{scratch_dir}/drops"
     os.makedirs(f"{root}/drop/2025/03/04")
