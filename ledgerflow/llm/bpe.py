@@ -202,8 +202,11 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
-            token = shared.value[0].tokens.__getitem__
-            return pa.array([b"".join(map(token, x.values.to_pylist())) if x.is_valid else b"" for x in lists], pa.binary())
+            # The tokens of all lists in a row are the bytes of all texts in a row; only the borders between texts are counted.
+            tokens = _token_bytes(shared).take(lists.flatten())
+            borders = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+            ends = np.frombuffer(tokens.buffers()[1], np.int64)[borders].astype(np.int32) if len(tokens) else borders.astype(np.int32)
+            return pa.BinaryArray.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), tokens.buffers()[2]])
 
         return decode(F.col(ids) if isinstance(ids, str) else ids)
 
@@ -212,3 +215,9 @@ class Tokenizer:
 def _encoder(shared) -> Encoder:
     """One encoder for each process and vocabulary, so that words stay known from batch to batch."""
     return Encoder(*shared.value)
+
+
+@cache
+def _token_bytes(shared) -> pa.Array:
+    """The bytes of every token, by id."""
+    return pa.array(shared.value[0].tokens, pa.large_binary())
