@@ -2,7 +2,7 @@
 
 A mask picks some of six neighbouring words and ignores the others, so a passage with substituted words still shares
 seeds with its source. Seeds of the documents are joined with seeds of the benchmark, and each hit is verified on the
-spot: the document and the item are laid over each other at the hit, and their words compared over the whole overlap.
+spot: the document and the item are laid over each other at the hit, and the longest stretch that is alike is taken.
 
 Words are runs of letters and digits, case folded. Null texts, and texts of fewer than six words, have no seeds and match
 nothing. Only `doc_id`, `item_id` and the texts are read.
@@ -10,7 +10,10 @@ nothing. Only `doc_id`, `item_id` and the texts are read.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
 from math import ceil
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,11 +51,11 @@ def _seeded(rows: DataFrame, key: str, text: str, words: str, at: str) -> DataFr
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", similarity: float = 0.8, min_words: int = 10) -> DataFrame:
     """(doc_id, item_id, start_word, n_words, similarity): where a document repeats a benchmark item or a part of it.
 
-    An overlap counts if it has `min_words` words, or all of a shorter item, and `similarity` of them are the item's own
-    in place. It is judged over the whole item and over the stretch from the hit to either end of the item, so an excerpt
-    counts as well. Of several such stretches at one place the longest is given.
+    A stretch counts if it has `min_words` words, or all of a shorter item, and `similarity` of them are the item's own in
+    place. It may begin and end anywhere in the item, so an excerpt counts as well, but only with a word that is the same,
+    or where the document or the item begins or ends. Of several stretches at one place the longest is given.
     """
-    items = _seeded(benchmark, "item_id", "text", "item", "item_at").dropDuplicates(["item_id", "seed", "item_at"]).checkpoint()
+    items = _seeded(benchmark, "item_id", "text", "item", "item_at").distinct().checkpoint()
     n = items.count()
     passes = max(1, ceil(n / SEEDS_AT_ONCE))
     own = _seeded(docs, "doc_id", text, "words", "word_at")
@@ -67,23 +70,59 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     )
 
 
+def _longest_alike(first: Column, last: Column, same: Callable[[Column], Column], similarity: float) -> Column:
+    """The longest stretch within first..last of which `similarity` is the same: (n_words, -n_different, -start).
+
+    Such a stretch reaches from one difference to another, or to an end. Between the i-th difference, at p, and the j-th,
+    at q, there are j - i - 1 others among q - p - 1 words. So each difference gets a height, place * (1 - similarity) -
+    number, and a stretch is alike enough if it ends at most `similarity` lower than it begins. In order of height, the
+    leftmost beginning so far is the best for each end, which takes one pass.
+    """
+    borders = F.concat(F.array(first - 1), F.filter(F.sequence(first, last - 1), lambda i: ~same(i)), F.array(last))
+
+    def both(at: Column, n: Column) -> Column:
+        height = at * F.lit(1 - similarity) - n
+        return F.array(*(
+            F.struct((height + F.lit(extra)).alias("height"), F.lit(ends).alias("ends"), at.alias("at"), n.alias("n"), counts.alias("counts"))
+            for ends, extra, counts in (
+                (False, 0.0, (at < first) | F.coalesce(same(at + 1), F.lit(False))),
+                (True, similarity + 1e-9, (at == last) | F.coalesce(same(at - 1), F.lit(False))),  # the margin covers rounding
+            )
+        ))
+
+    marks = F.filter(F.flatten(F.transform(borders, both)), lambda mark: mark["counts"])
+
+    def step(state: Column, mark: Column) -> Column:
+        begin, best = state["begin"], state["best"]
+        found = F.struct(
+            (mark["at"] - begin["at"] - 1).alias("n_words"), (begin["n"] + 1 - mark["n"]).alias("same"), (-begin["at"] - 1).alias("start")
+        )
+        return F.struct(
+            F.when(mark["ends"], begin).otherwise(F.least(begin, F.struct(mark["at"].alias("at"), mark["n"].alias("n")))).alias("begin"),
+            F.when(mark["ends"], F.greatest(best, found)).otherwise(best).alias("best"),
+        )
+
+    none = F.struct(
+        F.struct(F.lit(1 << 30).alias("at"), F.lit(0).alias("n")).alias("begin"),
+        F.struct(F.lit(0).alias("n_words"), F.lit(0).alias("same"), F.lit(0).alias("start")).alias("best"),
+    )
+    return F.aggregate(F.array_sort(marks), none, step, lambda state: state["best"])
+
+
 def _verified(hits: DataFrame, similarity: float, min_words: int) -> DataFrame:
     size, shift = F.size("item"), F.col("word_at") - F.col("item_at")
     first, last = F.greatest(F.lit(0), -shift), F.least(size, F.size("words") - shift)  # the item's words that overlap
-    same = F.transform(
-        F.sequence(first, last - 1), lambda i: (F.col("words")[i + shift] == F.col("item")[i]).cast("int")
-    )
-    laid = hits.select("doc_id", "item_id", "item_at", size.alias("size"), shift.alias("_place"), first.alias("first"), last.alias("last"), same.alias("same"))
-    stretches = F.array(
-        F.struct(F.col("first").alias("a"), F.col("last").alias("b")),
-        F.struct(F.col("item_at").alias("a"), F.col("last").alias("b")),
-        F.struct(F.col("first").alias("a"), (F.col("item_at") + SPAN).alias("b")),
+
+    def same(i: Column) -> Column:
+        return F.get("words", i + shift) == F.get("item", i)
+
+    # A hit one word earlier lies at the same place and gives the same stretch, so the first of a run is enough.
+    before = F.col("item_at") - 1
+    follows = (before >= first) & reduce(or_, (reduce(and_, (same(before + p) for p in mask)) for mask in MASKS))
+    # Exploded, so that Spark does not move the search into the join, which would then hold all seeds of a text at once.
+    laid = hits.where(~F.coalesce(follows, F.lit(False))).select(
+        "doc_id", "item_id", size.alias("size"), shift.alias("_place"), F.explode(F.array(_longest_alike(first, last, same, similarity))).alias("s")
     )
-    each = laid.select("*", F.explode(stretches).alias("s")).select("*", (F.col("s.b") - F.col("s.a")).alias("n_words"))
-    equal = F.aggregate(F.slice("same", F.col("s.a") - F.col("first") + 1, F.col("n_words")), F.lit(0), lambda x, y: x + y)
-    return (
-        each.where(F.col("n_words") >= F.least(F.lit(min_words), F.col("size")))
-        .withColumn("similarity", equal / F.col("n_words"))
-        .where(F.col("similarity") >= similarity)
-        .select("doc_id", "item_id", "_place", "n_words", "similarity", (F.col("s.a") + F.col("_place")).alias("start_word"))
+    return laid.where(F.col("s.n_words") >= F.least(F.lit(min_words), F.col("size"))).select(
+        "doc_id", "item_id", "_place", "s.n_words", ((F.col("s.n_words") + F.col("s.same")) / F.col("s.n_words")).alias("similarity"), (F.col("_place") - F.col("s.start")).alias("start_word")
     )

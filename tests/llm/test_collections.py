@@ -88,6 +88,19 @@ def test_benchmark_overlaps(spark, odd_docs):
     assert benchmark_overlaps(odd_docs, bench).count() == 0
 
 
+def test_excerpt_from_the_middle_of_an_item(spark):
+    draw = random.Random(12)
+    words = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    long, short = words(1000), words(55)
+    gaps = [w if i % 10 else "other" for i, w in enumerate(long[301:420])]
+    docs = [(1, words(300) + long[200:800] + words(300)), (2, words(60) + short[15:40] + words(60)), (3, words(400) + gaps + words(700)), (4, words(50) + short[20:29] + words(50))]
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(t)) for i, t in rows], f"{key} long, text string")
+    got = benchmark_overlaps(frame(docs, "doc_id"), frame([(8, long), (9, short)], "item_id")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start_word, r.n_words, r.similarity) for r in got) == [
+        (1, 8, 300, 600, 1.0), (2, 9, 60, 25, 1.0), (3, 8, 401, 118, 107 / 118)
+    ]
+
+
 def test_nearest_equals_brute_force_on_few_lists(spark):
     draw = np.random.default_rng(8)
     x = draw.normal(size=(600, 8)).astype(np.float32)
