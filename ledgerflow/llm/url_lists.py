@@ -1,8 +1,8 @@
 """URL filtering against dated lists: each capture is judged by the entries in force when it was fetched.
 
 A list records changes: on a date, a target is listed or released. Targets are hosts, which cover their subdomains, or
-hosts with a path, which cover the paths below. Changes become validity intervals, and an as-of join finds for every
-capture the intervals that hold its fetch time.
+hosts with a path, which cover the paths below. Case, ports, and trailing or double slashes make no difference.
+Changes become validity intervals, and an as-of join finds for every capture the intervals that hold its fetch time.
 
 Of several changes to a target on one date, a listing wins over a release. Captures whose URL or time is null match
 nothing and are kept. Repeated captures each get their own row. Extra columns of the captures are passed on.
@@ -21,9 +21,11 @@ def listed_intervals(entries: DataFrame) -> DataFrame:
 
     entries: target string, listed boolean, dated date.
     """
+    host, steps = _host_and_steps(F.col("target"))
     daily = (
         entries.where("target is not null and listed is not null and dated is not null")
-        .groupBy(F.lower("target").alias("target"), "dated")
+        .where(host != "")
+        .groupBy(F.lower(F.array_join(F.concat(F.array(host), steps), "/")).alias("target"), "dated")
         .agg(F.max("listed").alias("listed"))  # before the window, so a target has one row a day at most
     )
     by_date = Window.partitionBy("target").orderBy("dated")
@@ -31,13 +33,18 @@ def listed_intervals(entries: DataFrame) -> DataFrame:
     return daily.select("target", "listed", F.col("dated").alias("valid_from"), until.alias("valid_to")).where("listed").drop("listed")
 
 
+def _host_and_steps(address: Column) -> tuple[Column, Column]:
+    """The host in lower case, without user and port, and the parts of the path that are not empty."""
+    bare = F.regexp_replace(address, r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
+    host = F.lower(F.regexp_extract(bare, r"^(?:[^/@]*@)?([^/:]+)", 1))
+    return host, F.filter(F.split(F.regexp_replace(bare, r"^[^/]*", ""), "/"), lambda s: s != "")
+
+
 def url_targets(url: Column) -> Column:
     """Everything a list could name to cover this URL: its host and parent domains, and its host with each leading path."""
-    bare = F.regexp_replace(F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://", ""), r"[?#].*$", "")
-    host = F.lower(F.regexp_extract(bare, r"^(?:[^/@]*@)?([^/:]+)", 1))
+    host, steps = _host_and_steps(F.regexp_replace(url, r"[?#].*$", ""))
     labels = F.split(host, r"\.")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.filter(F.split(F.regexp_replace(bare, r"^[^/]*", ""), "/"), lambda s: s != "")
     paths = F.when(F.size(steps) > 0, F.transform(
         F.sequence(F.lit(1), F.size(steps)), lambda i: F.concat(host, F.lit("/"), F.lower(F.array_join(F.slice(steps, F.lit(1), i), "/")))
     ))

@@ -130,3 +130,12 @@ def test_captures_are_judged_by_the_lists_of_their_day(spark):
     assert [i for i in range(len(pages)) if got[i].blocked] == [1, 2, 4, 5]
     assert got[5].matched == ["ok.example/ads"] and got[0].matched == []
     assert judge_captures(captures.limit(0), rows).count() == judge_captures(captures, rows.limit(0)).count() - len(pages) == 0
+
+
+def test_list_entries_match_however_their_slashes_and_ports_are_written(spark):
+    day = dt.date(2024, 1, 1)
+    entries = [("one.example/en/853/", True, day), ("Two.example/", True, day), ("three.example:8080//a//b", True, day), ("/", True, day)]
+    urls = ["http://one.example/en/853/", "http://one.example/en/853?x=1", "http://one.example/en/", "http://www.two.example/z", "http://three.example/a/b/c/", "http://four.example/"]
+    captures = spark.createDataFrame([(i, u, dt.datetime(2024, 1, 2)) for i, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    got = judge_captures(captures, spark.createDataFrame(entries, "target string, listed boolean, dated date")).orderBy("page_id").collect()
+    assert [r.matched for r in got] == [["one.example/en/853"], ["one.example/en/853"], [], ["two.example"], ["three.example/a/b"], []]
