@@ -17,6 +17,7 @@ from ledgerflow.llm.decontaminate import benchmark_overlaps
 from ledgerflow.llm.language import UNKNOWN, fit_languages, identify_languages
 from ledgerflow.llm.pii import personal_data, redact
 from ledgerflow.llm.simhash import near_duplicates
+from ledgerflow.scratch import materialize
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -28,15 +29,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    kept = near_duplicates(docs, words=4, max_bits=4).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*COLUMNS)
+    """Keep exactly one row of each near-duplicate group: one with the smallest id, or without an id if none has any.
+
+    Rows are told apart by a number of their own, so a repeated row stays once, and a row without an id is not lost. The
+    numbered rows are stored, because numbers given twice could differ.
+    """
+    rows = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")))
+    keyed = rows.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("_key"))
+    kept = near_duplicates(keyed, "_key", words=4, max_bits=4).where("_key <=> component_id").select("_key._row")
+    return rows.join(kept, "_row", "left_semi").select(*COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat a benchmark item or a part of it."""
-    leaks = benchmark_overlaps(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*COLUMNS)
+    """Drop documents that repeat a benchmark item or a part of it. They are known by their text, as ids can be missing."""
+    named = docs.withColumn("_text", F.sha2("text", 256))
+    found = benchmark_overlaps(named.select(F.col("_text").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return named.join(found.select(F.col("doc_id").alias("_text")).distinct(), "_text", "left_anti").select(*COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

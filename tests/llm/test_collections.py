@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from ledgerflow.llm.decontaminate import benchmark_overlaps
 from ledgerflow.llm.graph import components, local_components
 from ledgerflow.llm.nearest import nearest
@@ -139,3 +140,17 @@ def test_list_entries_match_however_their_slashes_and_ports_are_written(spark):
     captures = spark.createDataFrame([(i, u, dt.datetime(2024, 1, 2)) for i, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
     got = judge_captures(captures, spark.createDataFrame(entries, "target string, listed boolean, dated date")).orderBy("page_id").collect()
     assert [r.matched for r in got] == [["one.example/en/853"], ["one.example/en/853"], [], ["two.example"], ["three.example/a/b"], []]
+
+
+def test_corpus_keeps_one_row_of_each_group_whatever_its_id(spark, tmp_path):
+    # Made-up documents: rows that occur twice, ids that occur twice, and rows without an id.
+    draw = random.Random(21)
+    text = lambda: " ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(40))
+    a, b, c, d, e = (text() for _ in range(5))
+    rows = [(1, a), (1, a), (2, a), (3, b), (None, b), (None, c), (None, d), (None, d), (3, e)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.one_of_each(spark, docs, "")
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(a, 1), (b, 3), (c, None), (d, None), (e, 3)])
+    spark.createDataFrame([(1, d), (2, e)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.without_benchmarks(spark, kept, str(tmp_path))
+    assert sorted((r.text, r.doc_id) for r in clean.collect()) == sorted([(a, 1), (b, 3), (c, None)])
