@@ -2,7 +2,8 @@
 
 Centroids are fitted on a bounded sample. Every vector goes to the list of its nearest centroid, and a vector near a
 border to further lists, as long as those are hardly farther. A query walks a graph of the centroids, held in memory, to
-the closest ones, and searches the lists whose centroid is not much farther than the nearest. Long lists are stored in
+the closest ones, and searches them in order of distance until they hold several times the vectors asked for, and further
+lists only if their centroid is not much farther than the nearest. Long lists are stored in
 blocks of bounded size, so a common vector does not make a large one.
 
 To search by inner product, vectors get one more component that brings all to the same length; then the largest inner
@@ -29,6 +30,7 @@ BORDER = 1.15  # how much farther than the nearest a further list's centroid may
 REACH = 1.35  # the same for the lists that a query searches
 PROBES = 48  # lists that a query searches, at most; with many lists, one in PROBED of them
 PROBED = 6
+ENOUGH = 4  # times `top` vectors that the searched lists hold at least, however far they are
 DEGREE = 16
 
 
@@ -128,7 +130,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, vec_id: str =
     lift = lambda x: np.hstack([x, np.sqrt(np.maximum(longest - (x * x).sum(1), 0))[:, None]])
     graph = CentroidGraph.fit(lift(sample), lists)
 
-    def lists_of(query: bool):
+    def lists_of(held: np.ndarray | None):
+        """The lists of a vector, nearest first; with the number of vectors that each list holds, those a query searches."""
+        query = held is not None
+
         @F.arrow_udf("array<int>")
         def choose(v: pa.Array) -> pa.Array:
             out, step = [], max(4, 3000 // probes) if query else 64
@@ -138,20 +143,31 @@ def nearest(vectors: DataFrame, queries: DataFrame, top: int = 20, vec_id: str =
                 x = np.hstack([x * np.sqrt(longest / (x * x).sum(1))[:, None], np.zeros((len(x), 1))]) if query else lift(x)
                 found, distance = graph.search(x, probes if query else COPIES)
                 near = distance <= distance[:, :1] * (REACH if query else BORDER) + 1e-9
-                out += [np.unique(f[k]).tolist() for f, k in zip(found, near)]
+                if query:  # on the centroid of a small list, the nearest distance is about 0 and rules out all others
+                    near |= (np.cumsum(held[found], axis=1) - held[found] < ENOUGH * top) & np.isfinite(distance)
+                chosen = [f[k] for f, k in zip(found, near)]
+                for i in np.flatnonzero((held[found] * near).sum(axis=1) < ENOUGH * top) if query else ():
+                    order = _distances(x[i : i + 1], graph.centroids)[0].argsort(kind="stable")
+                    chosen[i] = order[: np.searchsorted(np.cumsum(held[order]), ENOUGH * top) + 1]
+                out += [c.tolist() for c in chosen]
             return pa.array(out, pa.list_(pa.int32()))
 
         return choose("v")
 
-    def blocks(d: DataFrame, query: bool, count: int, names: tuple[str, str]) -> DataFrame:
-        placed = d.select("id", "v", F.explode(lists_of(query)).alias("list")).checkpoint()
+    def place(d: DataFrame, held: np.ndarray | None = None) -> DataFrame:
+        return d.select("id", "v", F.posexplode(lists_of(held)).alias("nth", "list")).checkpoint()
+
+    def blocks(placed: DataFrame, count: int, names: tuple[str, str]) -> DataFrame:
         sizes = placed.groupBy("list").agg(F.ceil(F.count("*") / count).cast("int").alias("blocks"))  # one row a list
         dealt = placed.join(F.broadcast(sizes), "list").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
         return dealt.groupBy("list", "block").agg(F.collect_list(F.struct("id", "v")).alias("m")).select(
             "list", F.col("m.id").alias(names[0]), F.flatten("m.v").alias(names[1])
         )
 
-    pairs = blocks(asked, True, 256, ("queries", "asked")).join(blocks(rows, False, BLOCK, ("ids", "vectors")), "list")
+    members, held = place(rows), np.zeros(lists, np.int64)
+    for own, count in members.where("nth = 0").groupBy("list").count().collect():  # each vector counts in its nearest list only
+        held[own] = count
+    pairs = blocks(place(asked, held), 256, ("queries", "asked")).join(blocks(members, BLOCK, ("ids", "vectors")), "list")
     found = pairs.select("queries", "asked", "ids", "vectors").repartition(F.xxhash64("queries", "ids")).mapInArrow(_best_in_blocks(size, top), schema)
     # A vector may be found in several lists. Each query keeps a bounded number of finds per list, so its group is bounded.
     best = found.distinct().groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, top).alias("b"))

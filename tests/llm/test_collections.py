@@ -5,6 +5,7 @@ import hashlib
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerflow.llm.decontaminate import benchmark_overlaps
@@ -120,6 +121,14 @@ def test_nearest_equals_brute_force_on_few_lists(spark):
     assert nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_queries_on_a_small_list_get_all_their_neighbours(spark):
+    draw = np.random.default_rng(3)
+    groups = draw.normal(size=(12, 8))  # each has 107 copies, and most get a list of their own
+    vectors = spark.createDataFrame([(i, groups[i % 12].tolist()) for i in range(1284)], "vec_id long, embedding array<double>")
+    got = nearest(vectors, vectors.where("vec_id < 12"), top=150).groupBy("query_id").agg(F.count_distinct("vec_id").alias("n")).collect()
+    assert [r.n for r in got] == [150] * 12
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda d: dt.date(2024, 1, 1) + dt.timedelta(d)
     entries = [("bad.example", True, day(10)), ("bad.example", False, day(50)), ("BAD.example", True, day(200)), ("ok.example/ads", True, day(0)), (None, True, day(0))]
