@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.bpe import Tokenizer
 from ledgerflow.llm.decontaminate import benchmark_overlaps
+from ledgerflow.llm.jaccard import shingle_groups
 from ledgerflow.llm.language import fit_languages, identify_languages
 from ledgerflow.llm.nearest import nearest
 from ledgerflow.llm.pii import KINDS, personal_data
@@ -100,3 +101,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = without_repeats(_table(spark, sf_dir, "documents"))
     removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def shingle_set_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles agree to 80 percent."""
+    return shingle_groups(_table(spark, sf_dir, "documents"), words=5, percent=80)
