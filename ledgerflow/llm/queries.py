@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.bpe import Tokenizer
 from ledgerflow.llm.decontaminate import benchmark_overlaps
+from ledgerflow.llm.filter_audit import audit_filters
 from ledgerflow.llm.jaccard import shingle_groups
 from ledgerflow.llm.language import fit_languages, identify_languages
 from ledgerflow.llm.nearest import nearest
@@ -106,3 +107,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shingle_set_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles agree to 80 percent."""
     return shingle_groups(_table(spark, sf_dir, "documents"), words=5, percent=80)
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove at every step of every order, by source."""
+    return audit_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
