@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.alignment import align_tokens
 from ledgerflow.llm.bpe import Tokenizer
 from ledgerflow.llm.decontaminate import benchmark_overlaps
 from ledgerflow.llm.filter_audit import audit_filters
@@ -112,3 +113,8 @@ def shingle_set_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What five text filters remove at every step of every order, by source."""
     return audit_filters(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return align_tokens(_table(spark, sf_dir, "documents"))
