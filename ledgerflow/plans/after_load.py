@@ -109,15 +109,16 @@ def with_repaired_category(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 def repair_quarantine(wh: W.Warehouse, catalog: DataFrame, dates: DataFrame) -> DataFrame:
     """Load quarantined rows of the run ``dates`` that only had a misspelt category; returns the inserted rows.
 
-    Repaired rows leave the quarantine once they are stored, and all others stay.
+    The inserted rows leave the quarantine.  All others stay, also a repaired row that was not inserted because its tx_id
+    was stored already or an earlier row had it.
     """
     held = wh.read("quarantine")
     repaired = with_repaired_category(T.on_dates(held, dates, "run_date").drop("issues"), catalog)
     checked = V.with_issues(repaired, catalog).where(V.is_clean() & ~V.is_refused())
     fixed = materialize(V.clean_columns(checked, "received_category"))
     inserted = W.insert_if_absent(wh, materialize(K.first_candidates(fixed)))
-    touched = T.on_dates(held, fixed.select("run_date"), "run_date")
-    W.quarantine(wh, touched.join(fixed.select("ingest_seq"), "ingest_seq", "left_anti"), touched.select("run_date"))
+    touched = T.on_dates(held, inserted.select("run_date"), "run_date")
+    W.quarantine(wh, touched.join(inserted.select("ingest_seq"), "ingest_seq", "left_anti"), touched.select("run_date"))
     return inserted
 
 

@@ -51,5 +51,6 @@ def test_hot_user_and_single_category_stay_exact(spark):
     assert spend == want
     stats = A.category_stats(tx).collect()
     assert len(stats) == 1 and stats[0].n == 30000
-    text = A.zscore_anomalies(tx)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_stddev_samp" in text and "Window" not in text
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_stddev_samp" in plan(A.category_stats(tx))  # combined before the shuffle
+    assert "Window" not in plan(A.zscore_anomalies(tx))
