@@ -9,6 +9,8 @@ of times costs one row per task before the shuffle.
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -80,21 +82,34 @@ def parse_size(text: str) -> int:
 
 
 _ENTRY_BYTES = 64  # what a key costs in a broadcast table besides its text
+FEW_IDS = 1000  # a load of at most so many ids names them in the filter of the stored table
+_LIST_LENGTH = 10  # Spark hands no longer list of values down to Parquet
+
+
+def ids_among(stored: DataFrame, ids: list[str]) -> DataFrame:
+    """The tx_ids of ``ids`` that are stored.
+
+    The ids go into the filter of the scan, in short lists.  Files with a Bloom filter on tx_id skip the row groups that hold
+    none of them.
+    """
+    lists = [F.col("tx_id").isin(ids[i : i + _LIST_LENGTH]) for i in range(0, len(ids), _LIST_LENGTH)]
+    return stored.where(reduce(or_, lists, F.lit(False))).select("tx_id")
 
 
 def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose tx_id is not among the stored ones.
+    """The rows whose tx_id is not among the stored ones; ``rows`` and ``stored`` hold each tx_id once.
 
-    An anti-join cannot broadcast its left side, so it would shuffle every
-    stored tx_id also for a few rows.  While the ids of ``rows`` measure less
-    than the broadcast threshold, they are broadcast to find the stored ones
-    among them, and only those are taken away.  Larger sets use the plain
-    anti-join.  ``rows`` is read more than once, so it should be a stored table.
+    An anti-join cannot broadcast its left side, so it would shuffle every stored tx_id also for a few rows.  Up to
+    ``FEW_IDS`` ids are looked up by :func:`ids_among`.  While the ids measure less than the broadcast threshold, they are
+    broadcast to find the stored ones among them, and only those are taken away.  Larger sets use the plain anti-join.
+    ``rows`` is read more than once, so it should be a stored table.
     """
     threshold = parse_size(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
-    size = rows.agg(F.sum(F.octet_length("tx_id") + F.lit(_ENTRY_BYTES))).first()[0] or 0
+    n, size = rows.agg(F.count("tx_id"), F.sum(F.octet_length("tx_id") + F.lit(_ENTRY_BYTES))).first()
     seen = stored.select("tx_id")
-    if size <= threshold:
+    if n <= FEW_IDS:
+        seen = F.broadcast(ids_among(stored, [r.tx_id for r in rows.select("tx_id").where("tx_id IS NOT NULL").collect()]))
+    elif size <= threshold:
         seen = seen.join(F.broadcast(rows.select("tx_id")), "tx_id", "left_semi")
     return rows.join(seen, "tx_id", "left_anti").select(*rows.columns)
 

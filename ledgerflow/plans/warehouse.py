@@ -37,6 +37,18 @@ TABLES: dict[str, tuple[StructType, str]] = {
     "payload_quarantine": (S.PAYLOAD_LINES, "landed_date"),
 }
 
+# Every file of stored transactions has a Bloom filter on tx_id, so a small load reads only row groups that may hold its ids.
+# One id in 10,000 passes by chance.  Each filter is as large as its row group needs, up to 8 MB.
+_WRITE_OPTIONS = {
+    "transactions": {
+        "parquet.bloom.filter.enabled#tx_id": "true",
+        "parquet.bloom.filter.fpp#tx_id": "0.0001",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.candidates.number#tx_id": "12",
+        "parquet.bloom.filter.max.bytes": str(8 << 20),
+    }
+}
+
 _POSITIVE = 0x7FFFFFFFFFFFFFFF
 
 
@@ -147,6 +159,7 @@ class Warehouse:
         out = self._with_partition(name, df)
         (
             out.write.mode("overwrite")
+            .options(**_WRITE_OPTIONS.get(name, {}))
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_column(name))
             .parquet(self.path(name))
@@ -162,7 +175,8 @@ class Warehouse:
 
     def append(self, name: str, df: DataFrame) -> None:
         out = self._with_partition(name, df)
-        out.write.mode("append").partitionBy(self.partition_column(name)).parquet(self.path(name))
+        writer = out.write.mode("append").options(**_WRITE_OPTIONS.get(name, {}))
+        writer.partitionBy(self.partition_column(name)).parquet(self.path(name))
 
     # -- adopting existing tables ------------------------------------------
     def adopt(self, name: str, df: DataFrame) -> None:
