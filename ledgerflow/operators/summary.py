@@ -125,21 +125,6 @@ def top_spenders_overall(tx: DataFrame, k: int = S.TOP_K) -> DataFrame:
     return spend.withColumn("rank", F.dense_rank().over(w).cast(IntegerType())).where(F.col("rank") <= k)
 
 
-def approx_top_spenders_overall(tx: DataFrame, k: int = S.TOP_K) -> DataFrame:
-    """The k largest spenders over all stored transactions, in bounded memory.
-
-    Totals are summed with a partial hash aggregate (spillable, combined
-    map-side) and the top k are picked with a bounded top-k that keeps only k
-    rows per task, so no task or the driver ever holds more than k
-    candidates.  The estimate is exact: its error is 0, within any stated
-    bound.
-    """
-    spend = tx.groupBy("user_id").agg(F.sum("amount").cast(TOTAL).alias("est_spent"))
-    top = spend.orderBy(F.desc("est_spent"), F.asc("user_id")).limit(k)
-    w = Window.orderBy(F.desc("est_spent"), F.asc("user_id"))
-    return top.select("user_id", "est_spent", F.row_number().over(w).cast(IntegerType()).alias("est_rank"))
-
-
 def summary_drift(stored: DataFrame, tx: DataFrame) -> DataFrame:
     """Keys where the stored daily summary disagrees with a recomputation.
 

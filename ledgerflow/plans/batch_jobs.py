@@ -15,6 +15,7 @@ from ledgerflow.operators import keys as K
 from ledgerflow.operators import report as R
 from ledgerflow.operators import summary as M
 from ledgerflow.operators import validation as V
+from ledgerflow.operators.heavy import heavy_spenders
 from ledgerflow.sources import tables as T
 
 RECENT_AS_OF = "2025-04-12T06:00:00+00:00"
@@ -70,7 +71,8 @@ def top_spenders_overall(spark: SparkSession, folder: str, k: int = S.TOP_K) ->
 
 
 def approx_top_spenders_overall(spark: SparkSession, folder: str, k: int = S.TOP_K) -> DataFrame:
-    return M.approx_top_spenders_overall(T.stored_transactions(spark, folder), k)
+    """About the k largest spenders over all stored transactions, each total within a thousandth of all spend."""
+    return heavy_spenders(T.stored_transactions(spark, folder), k).drop("max_error")
 
 
 def summary_drift(spark: SparkSession, folder: str) -> DataFrame:
