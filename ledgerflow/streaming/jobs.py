@@ -32,6 +32,7 @@ from ledgerflow.operators import validation as V
 from ledgerflow.plans import warehouse as W
 from ledgerflow.sources.payloads import ingest_payloads
 from ledgerflow.sources.tables import on_dates
+from ledgerflow.sources.text_lines import text_lines, with_line_numbers
 
 _MARKS = StructType([StructField("batch_id", LongType(), False), StructField("step", StringType(), False)])
 
@@ -92,38 +93,6 @@ def validation_stream(
     )
 
 
-def payload_file_stream(spark: SparkSession, drop_root: str, files_per_trigger: int = 1) -> DataFrame:
-    """Partner JSON-lines files as they land under ``drop_root``, one row per line.
-
-    Each file arrives whole (``wholetext``) so its lines keep their numbers;
-    the file's modification time is its landing time and its path below the
-    drop root is its name.  A file is one row here, so it must stay well
-    under Spark's 2 GB row limit; for large partner files land captured
-    lines instead and read them with :func:`payload_line_stream`.
-    """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .load(drop_root)
-    )
-    root = drop_root.rstrip("/") + "/"
-    path = F.col("_metadata.file_path")
-    name = F.substring_index(path, root, -1)
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
-    return files.select(
-        name.alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
-        F.posexplode(F.split(text, "\n")).alias("pos", "payload"),
-    ).select(
-        "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("payload", "\r$", "").alias("payload"),
-        "landed_at",
-    )
-
-
 def payload_line_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
     """Captured partner lines (file_name, line_no, payload, landed_at), one Parquet drop per partner file."""
     return spark.readStream.schema(S.PAYLOAD_LINES).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
@@ -142,6 +111,33 @@ def payload_stream(
     )
 
 
+def payload_file_stream(
+    spark: SparkSession, drop_root: str, out_path: str, quarantine_path: str, checkpoint: str, files_per_trigger: int = 1,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Bind the lines of raw partner files of any size as the files land under ``drop_root``.
+
+    A file belongs to one micro-batch as a whole, so its lines are numbered there, although several tasks read them.  The
+    file's path below the drop root is its name, and its modification time the landing time.  Each micro-batch has folders
+    of its own in both tables, which are replaced when it runs again.
+    """
+    root = drop_root.rstrip("/") + "/"
+
+    def bind(batch: DataFrame, batch_id: int) -> None:
+        lines = with_line_numbers(batch).select(
+            F.substring_index("file_path", root, -1).alias("file_name"),
+            F.col("line_no").cast("int").alias("line_no"),
+            F.regexp_replace("line", "\r$", "").alias("payload"),
+            F.col("file_modification_time").alias("landed_at"),
+        )
+        for rows, path in zip(ingest_payloads(lines), (out_path, quarantine_path)):
+            dated = rows.withColumn("landed_date", utc_date(F.col("landed_at")))
+            dated.write.mode("overwrite").partitionBy("landed_date").parquet(f"{path}/batch_id={batch_id}")
+
+    source = text_lines(spark.readStream.option("maxFilesPerTrigger", files_per_trigger), drop_root)
+    return _start(source.writeStream.option("checkpointLocation", checkpoint).foreachBatch(bind), available_now)
+
+
 # -- data-quality monitor ----------------------------------------------------
 
 

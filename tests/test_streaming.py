@@ -163,8 +163,7 @@ def test_raw_json_lines_files(spark, scratch_dir):
     # Made-up partner file: a good line, a blank line, a truncated line.
     with open(f"{root}/drop/2025/03/04/batch_1.jsonl", "w") as fh:
         fh.write('{"tx_id": "a", "user_id": 1, "amount": "2.50", "tx_date": "2025-03-04"}\n\n{"tx_id": \n')
-    lines = J.payload_file_stream(spark, root)
-    J.drain(*J.payload_stream(lines, f"{scratch_dir}/bound", f"{scratch_dir}/bad", f"{scratch_dir}/ckpt"))
+    J.drain(J.payload_file_stream(spark, root, f"{scratch_dir}/bound", f"{scratch_dir}/bad", f"{scratch_dir}/ckpt"))
     good = spark.read.parquet(f"{scratch_dir}/bound").collect()
     bad = sorted(r.line_no for r in spark.read.parquet(f"{scratch_dir}/bad").collect())
     assert [(r.file_name, r.line_no, r.tx_id, str(r.amount), r.currency) for r in good] == [
