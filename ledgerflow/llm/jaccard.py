@@ -26,6 +26,7 @@ from ledgerflow.llm.graph import components
 from ledgerflow.llm.text import mixed, runs, span_hashes, utf8
 from ledgerflow.scratch import materialize
 
+SENT_ROWS = 1 << 20  # while no more sets than this may have a partner, their ids are sent to the texts, not the texts to them
 BLOCK_SHINGLES = 1 << 20  # a cluster with more shingles is split into blocks of about this size
 STRIDE = 32  # shingles between two looks at the bound along an unbranched stretch of the tree
 _BLANKS = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -113,7 +114,7 @@ def _samples(words: int, percent: int):
                     if ids[i] not in seen:
                         seen.add(ids[i])
                         spare = _spare(sizes[i], percent)
-                        picked.append(hashes[starts[i] : starts[i] + min(sizes[i], spare + spare // 4 + 1)])
+                        picked.append(hashes[starts[i] : starts[i] + min(sizes[i], spare + spare // 2 + 1)])
                         owners.append(np.full(len(picked[-1]), ids[i]))
             if not picked:
                 continue
@@ -243,7 +244,7 @@ def _join_cluster(rows: pa.Table, percent: int) -> pa.RecordBatch:
     ends = np.cumsum(np.r_[0, lists.value_lengths().to_numpy()])
     sets = [small[a:b] for a, b in zip(ends, ends[1:])]
     order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())
-    ids, totals, copies, block = (rows.column(c).to_numpy()[order] for c in ("set_id", "n_shingles", "copies", "own"))
+    ids, totals, copies, block = (rows.column(c).to_numpy()[order] for c in ("set", "n_shingles", "copies", "own"))
     within = rows.column("within")[0].as_py()  # else only sets of different blocks are paired
     group, links = np.arange(len(sets)), np.zeros(len(sets), np.int64)
     for x, found in linked_sets([sets[i] for i in order], totals, percent):
@@ -285,25 +286,28 @@ def _candidates(texts: DataFrame, sets: DataFrame, words: int, percent: int) ->
         .groupBy("set_id").agg(F.sum("n").alias("_shared"))
     )
     spare = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100)
-    least = F.least("n_shingles", spare + F.floor(spare / 4) + 1) - spare
-    chosen = materialize(sets.join(counted, "set_id").where(F.col("_shared") >= least).drop("_shared"))
-    found = texts.join(chosen, "_row").select("set_id", "n_shingles", "copies", _hashes(words)("_text").alias("shingles"))
-    found = materialize(found.dropDuplicates(["set_id"]))
-    single = found.select("set_id", F.explode("shingles").alias("shingle"))
+    least = F.least("n_shingles", spare + F.floor(spare / 2) + 1) - spare
+    chosen = materialize(sets.join(counted, "set_id").where(F.col("_shared") >= least).select("set", "_row", "n_shingles", "copies"))
+    wanted = chosen.select("set", "_row")
+    if chosen.count() <= SENT_ROWS:
+        wanted = F.broadcast(wanted)
+    single = materialize(texts.join(wanted, "_row").select("set", _hashes(words)("_text").alias("shingles")))
+    single = single.select("set", F.explode("shingles").alias("shingle"))
     frequent = single.groupBy("shingle").agg(F.count("*").alias("_n")).where("_n > 1")
     # One number holds the order and the shingle: how often it occurs, in powers of two, and 57 bits of its hash.
     ranked = F.shiftleft(F.floor(F.log2("_n")).cast("long"), 57).bitwiseOR(F.shiftrightunsigned("shingle", 7))
-    ordered = single.join(frequent, "shingle").groupBy("set_id").agg(F.array_sort(F.collect_list(ranked)).alias("shingles"))
+    listed = F.array_sort(F.array_distinct(F.collect_list(ranked)))  # a repeated row brings its shingles again
+    ordered = single.join(frequent, "shingle").groupBy("set").agg(listed.alias("shingles"))
     enough = F.size("shingles") * 100 >= F.col("n_shingles") * percent
-    return materialize(ordered.join(found.drop("shingles"), "set_id").where(enough))
+    return materialize(ordered.join(chosen.drop("_row"), "set").where(enough))
 
 
 def _clusters(found: DataFrame, percent: int) -> DataFrame:
     """(node, component) for sets that share a shingle of their prefixes, directly or through others."""
     prefix = F.size("shingles") - F.ceil(F.col("n_shingles") * percent / 100).cast("int") + 1
-    prefixes = found.select("set_id", F.explode(F.slice("shingles", F.lit(1), prefix)).alias("shingle"))
-    first = prefixes.groupBy("shingle").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b")
-    return components(prefixes.join(first.select("shingle", "a"), "shingle").select("a", F.col("set_id").alias("b")))
+    prefixes = found.select("set", F.explode(F.slice("shingles", F.lit(1), prefix)).alias("shingle"))
+    first = prefixes.groupBy("shingle").agg(F.min("set").alias("a"), F.max("set").alias("b")).where("a < b")
+    return components(prefixes.join(first.select("shingle", "a"), "shingle").select("a", F.col("set").alias("b")))
 
 
 def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -317,24 +321,25 @@ def shingle_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     sets = materialize(
         profiles.where("n_shingles > 0").groupBy("set_id")
         .agg(F.first("n_shingles").alias("n_shingles"), F.min("_row").alias("_row"), F.min("_id").alias("_first"), F.count("*").alias("copies"))
+        .withColumn("set", F.monotonically_increasing_id())  # small numbers travel lighter than hashes
     )
     found = _candidates(texts, sets.drop("_first"), words, percent)
-    clustered = found.join(_clusters(found, percent), F.col("set_id") == F.col("node"))
+    clustered = found.join(_clusters(found, percent), F.col("set") == F.col("node"))
     blocks = clustered.groupBy("component").agg(F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("blocks"))
     dealt = (
         clustered.join(blocks, "component")
-        .withColumn("own", F.pmod("set_id", "blocks").cast("int"))
+        .withColumn("own", F.pmod("set", "blocks").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "own", F.expr("own = other").alias("within"), "set_id", "n_shingles", "copies", "shingles")
+        .select(F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("part"), "own", F.expr("own = other").alias("within"), "set", "n_shingles", "copies", "shingles")
     )
     joined = materialize(
         dealt.repartition("part").sortWithinPartitions("part").mapInArrow(_join_clusters(percent), "a long, b long, links long")
     )
     groups = components(joined.select("a", "b"))
-    links = joined.groupBy(F.col("a").alias("set_id")).agg(F.sum("links").alias("_links"))
-    named = sets.join(groups, F.col("set_id") == F.col("node"), "left").withColumn("_group", F.coalesce("component", "set_id"))
+    links = joined.groupBy(F.col("a").alias("set")).agg(F.sum("links").alias("_links"))
+    named = sets.join(groups, F.col("set") == F.col("node"), "left").withColumn("_group", F.coalesce("component", "set"))
     smallest = named.groupBy("_group").agg(F.min("_first").alias("_smallest"))
-    final = named.join(smallest, "_group").join(links, "set_id", "left").select(
+    final = named.join(smallest, "_group").join(links, "set", "left").select(
         "set_id", "_smallest", (F.coalesce("_links", F.lit(0)) + F.col("copies") - 1).alias("_links")
     )
     some: Column = F.col("n_shingles") > 0
