@@ -27,7 +27,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 BORDER = r" (?=[^\s\x1c-\x1f\x85])"
 BLANKS = r" [\s\x1c-\x1f\x85]"
 TOGETHER = 1 << 21  # characters of text that are encoded at once
-REMEMBERED = 600_000  # words and token pairs whose result a process keeps; then it begins anew
+REMEMBERED = 400_000  # words whose ids a process keeps; then it begins anew
+SHORT = 64  # bytes of the longest piece that is encoded together with others
 
 
 class Vocabulary:
@@ -112,52 +113,194 @@ class PrefixTable:
         return tuple(reversed(out))
 
 
+class _Tree:
+    """Tokens by their bytes, one step for each; many places in the tree move on at once."""
+
+    def __init__(self, tokens: dict[bytes, int]):
+        steps, token = {}, [-1]
+        for name, i in tokens.items():
+            at = 0
+            for byte in name:
+                at = steps.setdefault(at << 8 | byte, len(token))
+                if at == len(token):
+                    token.append(-1)
+            token[at] = i
+        self.token = np.array(token)
+        self.steps, self.reached = np.ascontiguousarray(np.array([*sorted(steps.items()), (1 << 62, 0)]).T)
+        self.first = np.array([steps.get(byte, 0) for byte in range(256)])
+
+    def step(self, at: np.ndarray, node: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Move pieces `at` on from their nodes by their bytes in `text`; those without such a step are left out."""
+        byte = text[at]
+        if not node.any():
+            node = self.first[byte]
+            return at[node > 0], node[node > 0]
+        step = node << 8 | byte
+        found = np.searchsorted(self.steps, step)
+        known = self.steps[found] == step
+        return at[known], self.reached[found[known]]
+
+
+class PrefixTables:
+    """The last tokens of all prefixes of many short pieces at once, one column of the tables after the other."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.count = n = len(vocabulary.tokens) + 1
+        self.size = np.array([*map(len, vocabulary.tokens), 0])
+        self.left, self.right = np.full(n, -1), np.full(n, -1)  # the halves of merged tokens
+        for token, (left, right) in vocabulary.halves.items():
+            self.left[token], self.right[token] = left, right
+        pairs = sorted((left * n + right, token) for (left, right), token in vocabulary.merges.items())
+        self.pairs, self.merged = np.ascontiguousarray(np.array([*pairs, (1 << 62, n)]).T)
+        self.maybe = np.zeros(1 << 22, bool)  # by a hash of the pair; few pairs need a search
+        self.maybe[self._hash(self.pairs)] = True
+        whole = {token: i for i, token in enumerate(vocabulary.tokens) if token and vocabulary.whole(i)}
+        self.forward, self.backward = _Tree(whole), _Tree({token[::-1]: i for token, i in whole.items()})
+
+    @staticmethod
+    def _hash(pairs: np.ndarray) -> np.ndarray:
+        return (pairs * 0x9E3779B97F4A7 >> 20) & ((1 << 22) - 1)
+
+    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """`Vocabulary.separate` for many pairs."""
+        out, at, before = np.ones(len(left), bool), np.arange(len(left)), np.full(len(left), self.count)
+        while len(at):
+            pair = left * self.count + right
+            joined = self.maybe[self._hash(pair)]
+            some = np.flatnonzero(joined)
+            found = np.searchsorted(self.pairs, pair[some])
+            joined[some] = (self.pairs[found] == pair[some]) & (self.merged[found] < before[some])
+            out[at[joined]] = False
+            age = np.where(self.left[left] >= 0, left, -1)
+            open_right = (self.left[right] >= 0) & (right >= age)
+            go = ~joined & (open_right | (age >= 0))
+            before = np.where(open_right, right + 1, left)[go]
+            left, right = np.where(open_right, left, self.right[left])[go], np.where(open_right, self.left[right], right)[go]
+            at = at[go]
+        return out
+
+    def encode(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all pieces in a row, and how many each has."""
+        size = np.array([*map(len, pieces)], np.int64)
+        order = np.argsort(-size, kind="stable")
+        longest = int(size.max(initial=0))
+        text = np.frombuffer(b"".join(pieces[i].ljust(longest, b"\0") for i in order), np.uint8)
+        text = text.reshape(len(pieces), longest).T.astype(np.int64)  # by place, then by piece
+        last = np.full((longest + 1, len(pieces)), -1)
+        rows = np.searchsorted(-size[order], -np.arange(longest + 1), side="right")  # the first so many pieces reach this far
+        whole, node = np.arange(len(pieces)), np.zeros(len(pieces), np.int64)
+        for end in range(1, longest + 1):
+            # Most short prefixes are a token themselves.
+            some = whole < rows[end]
+            whole, node = self.forward.step(whole[some], node[some], text[end - 1])
+            last[end, whole] = self.forward.token[node]
+            at = np.flatnonzero(last[end, : rows[end]] < 0)
+            back = np.zeros(len(at), np.int64)
+            for start in range(end - 1, 0, -1):  # most last tokens are short
+                at, back = self.backward.step(at, back, text[start])
+                if not len(at):
+                    break
+                token = self.backward.token[back]
+                fits = token >= 0
+                fits[fits] = self.apart(last[start, at[fits]], token[fits])
+                last[end, at[fits]] = token[fits]
+                at, back = at[~fits], back[~fits]
+            if (last[end, : rows[end]] < 0).any():
+                raise ValueError("the vocabulary has no token for some byte")
+        # Read from the end of every piece.
+        ids, owner, at, end = [], [], np.arange(len(pieces)), size[order]
+        at, end = at[end > 0], end[end > 0]
+        while len(at):
+            ids.append(last[end, at])
+            owner.append(order[at])
+            end = end - self.size[ids[-1]]
+            at, end = at[end > 0], end[end > 0]
+        if not ids:
+            return np.zeros(0, np.int32), np.zeros(len(pieces), np.int64)
+        owner, ids = np.concatenate(owner[::-1]), np.concatenate(ids[::-1])
+        return ids[np.argsort(owner, kind="stable")].astype(np.int32), np.bincount(owner, minlength=len(pieces))
+
+
+def _gather(ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Several stretches of `ids` in a row."""
+    return ids[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        self.new.append(word)
+        return number
+
+    def take_new(self) -> list[str]:
+        new, self.new = self.new, []
+        return new
+
+
 class Encoder:
     """Encodes many texts at once, and remembers the ids of words that it has met.
 
-    New pieces of text are taken in sorted order, in one prefix table: each keeps the entries of the prefix that it shares
-    with the piece before.
+    The pieces of new words are encoded together by `PrefixTables`; a very long piece gets a table of its own.
     """
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = PATTERN):
         self.vocabulary, self.cut = vocabulary, regex.compile(pattern).findall
-        self.known: dict[str, tuple[int, ...]] = {}  # by word, without the blank before it
-        self.table = PrefixTable(vocabulary)
-
-    def _pieces(self, pieces: set[str]) -> dict[str, tuple[int, ...]]:
-        table, out = self.table, {}
-        for piece, text in sorted((p.encode("utf-8", "replace"), p) for p in pieces):
-            old, same = table.piece, 0
-            for x, y in zip(old, piece):
-                if x != y:
-                    break
-                same += 1
-            table.edit(same, len(old), piece[same:])
-            out[text] = table.ids()
-        table.edit(0, len(table.piece), b"")
-        return out
-
-    def _learn(self, words: set[str], before: str) -> dict[str, tuple[int, ...]]:
-        cuts = {word: self.cut(before + word) for word in words}
-        ids = self._pieces(set(chain.from_iterable(cuts.values())))
-        return {word: tuple(chain.from_iterable(map(ids.__getitem__, pieces))) for word, pieces in cuts.items()}
+        self.tables = PrefixTables(vocabulary)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known = _Numbers()  # of words, without the blank before them
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)  # of all known words in a row
+
+    def _pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        coded = [p.encode("utf-8", "replace") for p in pieces]
+        long = [i for i, p in enumerate(coded) if len(p) > SHORT]
+        ids, sizes = self.tables.encode([b"" if len(p) > SHORT else p for p in coded])
+        if long:
+            parts = np.split(ids, np.cumsum(sizes)[:-1])
+            for i in long:
+                parts[i] = np.array(PrefixTable(self.vocabulary, coded[i]).ids(), np.int32)
+            ids, sizes = np.concatenate(parts), np.array([*map(len, parts)])
+        return ids, sizes
+
+    def _words(self, words: list[str], before: str) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the words in a row, each with `before` in front of it, and how many each has."""
+        # The pattern leaves words of plain letters whole.
+        cuts = [[before + word] if word.isascii() and word.isalpha() else self.cut(before + word) for word in words]
+        number = {piece: i for i, piece in enumerate(dict.fromkeys(chain.from_iterable(cuts)))}
+        ids, sizes = self._pieces([*number])
+        own = np.fromiter(map(number.__getitem__, chain.from_iterable(cuts)), np.int64)
+        ends = np.cumsum(np.r_[0, sizes[own]])
+        return _gather(ids, (np.cumsum(sizes) - sizes)[own], sizes[own]), np.diff(ends[np.cumsum([0, *map(len, cuts)])])
+
+    def encode_together(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and how many each text has."""
+        # A blank before a visible character always begins a piece, so texts can be cut there and the parts remembered.
+        parts = [re.split(BORDER, t) if re.search(BLANKS, t) else t.split(" ") for t in texts]
+        if len(self.known) > REMEMBERED:
+            self.forget()
+        firsts = _Numbers()
+        n_words = np.array([*map(len, parts)], np.int64)
+        starts = np.cumsum(n_words) - n_words
+        first = np.fromiter((firsts[words[0]] for words in parts), np.int64, len(parts))
+        own = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parts)), np.int64, n_words.sum())
+        ids, sizes = self._words(self.known.take_new(), " ")
+        self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        own[starts] = first + len(self.known)  # a text's first word has no blank before it
+        ids, sizes = self._words(firsts.take_new(), "")
+        ids, sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        ends = np.cumsum(np.r_[0, sizes[own]])
+        return _gather(ids, (np.cumsum(sizes) - sizes)[own], sizes[own]), np.diff(ends[np.r_[starts, len(own)]])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
-        # A blank before a visible character always begins a piece, so texts can be cut there and the parts remembered.
-        parts = [re.split(BORDER, t) if re.search(BLANKS, t) else t.split(" ") for t in texts]
-        firsts = self._learn({words[0] for words in parts}, "")
-        if len(self.known) > REMEMBERED or len(self.table.apart) > REMEMBERED:
-            self.known.clear(), self.table.apart.clear()
-        words = set(chain.from_iterable(parts))
-        known = self.known
-        known.update(self._learn({w for w in words if w not in known}, " "))
-        out = []
-        for own in parts:
-            ids = map(known.__getitem__, own)
-            next(ids)
-            out.append(np.fromiter(chain(firsts[own[0]], chain.from_iterable(ids)), np.int32))
-        return out
+        ids, sizes = self.encode_together(texts)
+        return np.split(ids, np.cumsum(sizes)[:-1]) if texts else []
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -183,16 +326,15 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            encoder, ids, waiting, size = _encoder(shared), [], [], 0
-            for text in chain(texts, [None]):
-                if size >= TOGETHER or text is None:
-                    ids += encoder.encode(waiting)
-                    waiting, size = [], 0
-                if text is not None:
-                    waiting.append(text.as_py() or "")
-                    size += len(waiting[-1])
-            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-            return pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, np.int32), *ids]))
+            encoder, ids, sizes, waiting, length = _encoder(shared), [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [], 0
+            for i, text in enumerate(texts, 1):
+                waiting.append(text.as_py() or "")
+                length += len(waiting[-1])
+                if length >= TOGETHER or i == len(texts):
+                    more = encoder.encode_together(waiting)
+                    ids.append(more[0]), sizes.append(more[1])
+                    waiting, length = [], 0
+            return pa.ListArray.from_arrays(np.cumsum(np.concatenate(sizes)).astype(np.int32), np.concatenate(ids))
 
         return encode(F.col(text) if isinstance(text, str) else text)
 
