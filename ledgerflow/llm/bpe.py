@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BORDER = r" (?=[^\s\x1c-\x1f\x85])"
 BLANKS = r" [\s\x1c-\x1f\x85]"
-TOGETHER = 1 << 21  # characters of text that are encoded at once
+TOGETHER = 1 << 20  # characters of text that are encoded at once
 REMEMBERED = 400_000  # words whose ids a process keeps; then it begins anew
 SHORT = 64  # bytes of the longest piece that is encoded together with others
 
@@ -184,9 +184,9 @@ class PrefixTables:
         size = np.array([*map(len, pieces)], np.int64)
         order = np.argsort(-size, kind="stable")
         longest = int(size.max(initial=0))
-        text = np.frombuffer(b"".join(pieces[i].ljust(longest, b"\0") for i in order), np.uint8)
-        text = text.reshape(len(pieces), longest).T.astype(np.int64)  # by place, then by piece
-        last = np.full((longest + 1, len(pieces)), -1)
+        # By place, then by piece. Numpy pads the pieces with zero bytes.
+        text = np.ascontiguousarray(np.array(pieces, f"S{longest or 1}").view(np.uint8).reshape(len(pieces), longest or 1)[order].T)
+        last = np.full((longest + 1, len(pieces)), -1, np.int32)
         rows = np.searchsorted(-size[order], -np.arange(longest + 1), side="right")  # the first so many pieces reach this far
         whole, node = np.arange(len(pieces)), np.zeros(len(pieces), np.int64)
         for end in range(1, longest + 1):
@@ -202,7 +202,7 @@ class PrefixTables:
                     break
                 token = self.backward.token[back]
                 fits = token >= 0
-                fits[fits] = self.apart(last[start, at[fits]], token[fits])
+                fits[fits] = self.apart(last[start, at[fits]].astype(np.int64), token[fits])
                 last[end, at[fits]] = token[fits]
                 at, back = at[~fits], back[~fits]
             if (last[end, : rows[end]] < 0).any():
@@ -272,9 +272,9 @@ class Encoder:
         """Token ids of the words in a row, each with `before` in front of it, and how many each has."""
         # The pattern leaves words of plain letters whole.
         cuts = [[before + word] if word.isascii() and word.isalpha() else self.cut(before + word) for word in words]
-        number = {piece: i for i, piece in enumerate(dict.fromkeys(chain.from_iterable(cuts)))}
-        ids, sizes = self._pieces([*number])
+        number = _Numbers()
         own = np.fromiter(map(number.__getitem__, chain.from_iterable(cuts)), np.int64)
+        ids, sizes = self._pieces(number.take_new())
         ends = np.cumsum(np.r_[0, sizes[own]])
         return _gather(ids, (np.cumsum(sizes) - sizes)[own], sizes[own]), np.diff(ends[np.cumsum([0, *map(len, cuts)])])
 
