@@ -79,15 +79,19 @@ def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the batches and report per run date: rows read, clean, rejected, and appended by the write."""
-    incoming = T.incoming(spark, folder)
-    validated = V.with_issues(incoming, T.merchant_catalog(spark, folder))
+    """Load the batches and report per run date: rows read, clean, rejected, and appended by the write.
+
+    The rows are validated once and stored; the gate, the load and the counts read what they need from there.
+    """
+    wh = open_warehouse(spark, folder, ("transactions",))
+    validated = materialize(V.with_issues(T.incoming(spark, folder), T.merchant_catalog(spark, folder)))
     counts = validated.groupBy("run_date").agg(
         F.count(F.lit(1)).alias("rows_read"),
         F.count_if(V.is_clean()).alias("rows_clean"),
         F.count_if(~V.is_clean()).alias("rows_rejected"),
     )
-    inserted = insert_if_absent(spark, folder).groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_inserted"))
+    appended = W.insert_if_absent(wh, materialize(K.first_candidates(K.loadable_rows(validated))))
+    inserted = appended.groupBy("run_date").agg(F.count(F.lit(1)).alias("rows_inserted"))
     return counts.join(inserted, "run_date", "left").select(
         "run_date", "rows_read", "rows_clean", "rows_rejected",
         F.coalesce("rows_inserted", F.lit(0)).cast("long").alias("rows_inserted"),
