@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from ledgerflow import schema as S
 from ledgerflow.functions.money import MONEY, TOTAL, mean_money
 from ledgerflow.functions.text import composed
-from ledgerflow.functions.timefn import utc_date
+from ledgerflow.functions.timefn import instant_lit, utc_date
 from ledgerflow.operators import keys as K
 from ledgerflow.operators import lateness as L
+from ledgerflow.operators import moments as N
 from ledgerflow.operators import validation as V
 from ledgerflow.plans import sink_jobs
 from ledgerflow.plans import warehouse as W
@@ -84,6 +85,35 @@ def catch_up(wh: W.Warehouse, rows: DataFrame) -> DataFrame:
     return new.select(*S.CLEAN.fieldNames())
 
 
+# -- anomalies of touched dates --------------------------------------------------
+
+ANOMALIES_AS_OF = "2025-04-30T06:00:00+00:00"
+
+
+def judge_touched_dates(wh: W.Warehouse, stored_moments: DataFrame, inserted: DataFrame, as_of=ANOMALIES_AS_OF) -> DataFrame:
+    """Which transactions became anomalies, or are none any more, by the rows that a load inserted.
+
+    ``stored_moments`` are the moments of the dates before the load; those of the inserted rows are added, so no date is
+    aggregated again.  Raised transactions join the anomaly log unless they are logged; cleared ones stay there.
+    """
+    before = materialize(T.on_dates(stored_moments, inserted.select("tx_date")))
+    after = materialize(N.merged(before, N.moments(inserted)))
+    rows = T.on_dates(wh.read("transactions"), inserted.select("tx_date"))
+    new = inserted.select("tx_id", F.lit(True).alias("_new"))
+    old, now = materialize(N.statistics(before)), materialize(N.statistics(after))
+    marked = rows.join(new, "tx_id", "left").withColumn("is_new", F.coalesce("_new", F.lit(False))).drop("_new")
+    changed = materialize(N.changed_anomalies(marked, old, now))
+    W.append_anomalies(wh, changed.where("change = 'raised'"), instant_lit(as_of))
+    return changed.drop("reason")
+
+
+def touched_dates_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every transaction date again that the daily batches brought rows for; returns the changed transactions."""
+    wh = sink_jobs.open_warehouse(spark, folder, ("transactions", "anomalies"))
+    stored = materialize(N.moments(wh.read("transactions")))
+    return judge_touched_dates(wh, stored, sink_jobs.load_batches(wh, folder))
+
+
 # -- misspelt categories -------------------------------------------------------
 
 
