@@ -190,9 +190,17 @@ class Tagger:
         return out
 
 
-def _neighbourhoods(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of words that hold digits or an @, with one word on either side; at most one other word between them."""
+_LONGEST = 20  # words that a number can have, each digit standing alone
+
+
+def _neighbourhoods(text: str) -> Iterator[tuple[list[tuple[int, int]], int, int]]:
+    """Runs of words that hold digits or an @, at most one other word between them, and from where to where each decides.
+
+    A long run is cut. Its parts overlap by more words than two numbers have, and each decides on spans that begin at least a
+    number's length from its own cut ends, so every number is seen whole by the part that decides on it.
+    """
     run: list[tuple[int, int]] = []
+    low = 0
     mark = _MARKED.search(text)
     while mark:
         start, end = mark.start(), mark.end()
@@ -200,13 +208,17 @@ def _neighbourhoods(text: str) -> Iterator[list[tuple[int, int]]]:
             start -= 1
         while end < len(text) and not text[end].isspace():
             end += 1
-        if run and text[run[-1][1] : start].count(" ") + text[run[-1][1] : start].count("\n") > 2 or len(run) > 200:
-            yield run
-            run = []
+        if run and text[run[-1][1] : start].count(" ") + text[run[-1][1] : start].count("\n") > 2:
+            yield run, low, len(text)
+            run, low = [], 0
+        elif len(run) > 200:
+            high = run[-_LONGEST][0]
+            yield run, low, high
+            run, low = run[-2 * _LONGEST :], high
         run.append((start, end))
         mark = _MARKED.search(text, end)
     if run:
-        yield run
+        yield run, low, len(text)
 
 
 def _sentence(text: str, run: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -220,16 +232,16 @@ def _sentence(text: str, run: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _added(texts: list[str], base: list[list[tuple[str, int, int]]], tagger: Tagger) -> list[list[tuple[str, int, int]]]:
     """Valid spans that the field finds and that touch none of the patterns' spans."""
     out: list[list[tuple[str, int, int]]] = [[] for _ in texts]
-    places = [(i, _sentence(t, run)) for i, t in enumerate(texts) for run in _neighbourhoods(t)]
-    found = tagger.decode([[texts[i][a:b] for a, b in words] for i, words in places]) if places else []
-    for (i, words), labels in zip(places, found):
+    places = [(i, _sentence(t, run), low, high) for i, t in enumerate(texts) for run, low, high in _neighbourhoods(t)]
+    found = tagger.decode([[texts[i][a:b] for a, b in words] for i, words, _, _ in places]) if places else []
+    for (i, words, low, high), labels in zip(places, found):
         text, k = texts[i], 0
         while k < len(words):
             kind, first = labels[k][2:], k
             k += 1
             while kind and k < len(words) and labels[k] == f"I-{kind}":
                 k += 1
-            if kind:
+            if kind and low <= words[first][0] < high:
                 start, end = words[first][0], words[k - 1][1]
                 start += len(text[start:end]) - len(text[start:end].lstrip(_EDGE))
                 end = start + len(text[start:end].rstrip(_EDGE))

@@ -76,9 +76,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url: str = "url", fe
         .where((F.col("day") >= F.col("valid_from")) & (F.col("day") < F.col("valid_to")))
         .select(F.col("target").alias("_target"), F.col("day").alias("_day"))
     )
-    numbered = captures.withColumn("_capture", F.monotonically_increasing_id())
-    wanted = numbered.select("_capture", F.explode(url_targets(F.col(url))).alias("_target"), day.alias("_day"))
-    matched = wanted.join(active, ["_target", "_day"]).groupBy("_capture").agg(F.sort_array(F.collect_set("_target")).alias("_found"))
-    judged = numbered.join(matched, "_capture", "left").drop("_capture")
+    pairs = captures.select(F.col(url).alias("_url"), day.alias("_day")).where("_url is not null and _day is not null").distinct()
+    wanted = pairs.select("_url", "_day", F.explode(url_targets(F.col("_url"))).alias("_target"))
+    matched = wanted.join(active, ["_target", "_day"]).groupBy("_url", "_day").agg(F.sort_array(F.collect_set("_target")).alias("_found"))
+    judged = captures.join(matched, (F.col(url) == F.col("_url")) & (day == F.col("_day")), "left").drop("_url", "_day")
     found = F.coalesce("_found", F.array().cast("array<string>"))
     return judged.withColumns({"blocked": F.size(found) > 0, "matched": found}).drop("_found")

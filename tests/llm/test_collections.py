@@ -163,3 +163,15 @@ def test_corpus_keeps_one_row_of_each_group_whatever_its_id(spark, tmp_path):
     spark.createDataFrame([(1, d), (2, e)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.without_benchmarks(spark, kept, str(tmp_path))
     assert sorted((r.text, r.doc_id) for r in clean.collect()) == sorted([(a, 1), (b, 3), (c, None)])
+
+
+def test_matches_do_not_depend_on_how_captures_are_dealt_out(spark):
+    day = dt.date(2024, 1, 1)
+    captures = spark.range(3000).select(
+        F.col("id").alias("page_id"), F.concat(F.lit("http://h"), F.col("id") % 40, F.lit(".example/a/"), F.col("id") % 7).alias("url"),
+        F.lit(dt.datetime(2024, 1, 2)).alias("fetched_at"),
+    )
+    entries = spark.createDataFrame([(f"h{i}.example/a/{i % 7}", True, day) for i in range(0, 40, 3)] + [("h5.example", True, day)], "target string, listed boolean, dated date")
+    want = {i: [t for t in [f"h{i % 40}.example"] if i % 40 == 5] + [f"h{i % 40}.example/a/{i % 7}"] * (i % 40 % 3 == 0 and i % 40 % 7 == i % 7) for i in range(3000)}
+    for frame in (captures, captures.repartition(7), captures.repartition(5).unionByName(captures.limit(0))):
+        assert {r.page_id: r.matched for r in judge_captures(frame, entries).collect()} == want

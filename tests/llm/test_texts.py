@@ -110,3 +110,15 @@ def test_ngrams_do_not_span_texts():
     both = np.concatenate([g for _, _, g, _ in toxicity._grams(pa.array(["ab", None, "cd"]))])
     alone = np.concatenate([g for t in ("ab", "", "cd") for _, _, g, _ in toxicity._grams(pa.array([t]))])
     assert both.tolist() == alone.tolist()
+
+
+def test_numbers_in_a_long_table_are_found_wherever_they_stand():
+    # Made-up numbers: two cards side by side, which the patterns take for one long number.
+    tagger, cards = pii.Tagger(pii.EXAMPLES), "paid 5500005555555559 4111111111111111 in may"
+    draw = random.Random(44)
+    counts = set()
+    for before in [0, 5, *range(150, 260, 3), 420]:
+        text = " ".join([*(f"x{draw.randrange(10, 99)}" for _ in range(before)), cards, *(f"y{draw.randrange(10, 99)}" for _ in range(250))])
+        [found] = pii._added([text], [pii.pattern_spans(text)], tagger)
+        counts.add(tuple(text[a:b] for _, a, b in sorted(found, key=lambda s: s[1])))
+    assert len(counts) == 1 and len(counts.pop()) > 0
