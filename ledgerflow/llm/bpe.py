@@ -13,21 +13,26 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+
+from ledgerflow.llm.text import runs
 
 #: How text is cut before encoding: contractions, words, numbers, other marks (each with a blank before it), white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BORDER = r" (?=[^\s\x1c-\x1f\x85])"
 BLANKS = r" [\s\x1c-\x1f\x85]"
 TOGETHER = 1 << 20  # characters of text that are encoded at once
-REMEMBERED = 400_000  # words whose ids a process keeps; then it begins anew
+REMEMBERED = 200_000  # words whose ids a process keeps; then it begins anew
 SHORT = 64  # bytes of the longest piece that is encoded together with others
 
 
@@ -338,6 +343,22 @@ class Tokenizer:
 
         return encode(F.col(text) if isinstance(text, str) else text)
 
+    def encode_rows(self, docs: DataFrame, text: str = "text", ids: str = "token_ids") -> DataFrame:
+        """The rows with one more column, the token ids of `text`. Rows leave a task as soon as a few texts are encoded."""
+        shared, at = self.shared, docs.columns.index(text)
+
+        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder = Encoder(*shared.value)  # ends with the task, so its memory is free for the work that follows
+            for batch in batches:
+                starts = np.cumsum(np.r_[0, pc.binary_length(batch.column(at)).fill_null(0).to_numpy()])
+                for first, last in runs(starts, TOGETHER):
+                    rows = batch.slice(first, last - first)
+                    found, sizes = encoder.encode_together([t.as_py() or "" for t in rows.column(at)])
+                    lists = pa.ListArray.from_arrays(np.cumsum(np.r_[0, sizes]).astype(np.int32), found)
+                    yield pa.RecordBatch.from_arrays([*rows.columns, lists], [*rows.schema.names, ids])
+
+        return docs.mapInArrow(encode, StructType([*docs.schema, StructField(ids, ArrayType(IntegerType()))]))
+
     def decode(self, ids: Column | str) -> Column:
         """The bytes that a column of token ids stands for; null ids give no bytes."""
         shared = self.shared

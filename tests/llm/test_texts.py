@@ -38,6 +38,7 @@ def test_tokens_decode_to_the_text(spark, odd_docs):
     rows = odd_docs.select("text", coder.encode("text").alias("ids")).select("text", "ids", coder.decode("ids").alias("back")).collect()
     assert all(bytes(r.back) == (r.text or "").encode() for r in rows)
     assert [len(r.ids) for r in rows[:2]] == [0, 0]
+    assert [r.token_ids for r in coder.encode_rows(odd_docs).collect()] == [r.ids for r in rows]
 
 
 def spans(text):
