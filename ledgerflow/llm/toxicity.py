@@ -23,6 +23,7 @@ from ledgerflow.llm.text import runs, utf8
 
 ORDER = 4
 SYMBOLS = 32  # blank, a-z, and five classes of other letters' bytes
+SENT_LABELS = 1 << 20  # up to so many labels are sent to the texts; beyond, texts and labels meet in a shuffle
 SHORTEST = 4  # letters that a word's evidence is shared among at least
 DISCOUNT = 0.75
 _SYMBOL = np.zeros(256, np.uint32)
@@ -113,7 +114,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, at_cut: float = 0.3, doc_
     """
     docs = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     labels = labels.where("doc_id is not null and label is not null").select("doc_id", F.col("label").cast("int").alias("label"))
-    counts = count_letters(docs.join(labels, "doc_id").select("text", "label"))
+    known = F.broadcast(labels) if labels.count() <= SENT_LABELS else labels
+    counts = count_letters(docs.join(known, "doc_id").select("text", "label"))
     ratio = log_ratio(counts).astype(np.float32) if counts.any(axis=1).all() else np.zeros(SYMBOLS**ORDER, np.float32)
 
     @F.arrow_udf("double")
