@@ -55,7 +55,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def with_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add `token_ids` and `n_tokens`."""
-    coded = docs.select(*COLUMNS, Tokenizer(spark).encode("text").alias("token_ids"))
+    coded = Tokenizer(spark).encode_rows(docs.select(*COLUMNS))
     return coded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
