@@ -64,7 +64,8 @@ def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its token ids and of the bytes they decode to."""
     coder = Tokenizer(spark, tokenizer)
-    coded = _table(spark, sf_dir, "documents").select("doc_id", coder.encode("text").alias("ids"))
+    # Spark would run an encoding column a second time inside the decoding one, so the rows are encoded first.
+    coded = coder.encode_rows(_table(spark, sf_dir, "documents").select("doc_id", "text"), ids="ids").drop("text")
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
