@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 MASKS = ((0, 1, 4, 5), (0, 2, 3, 5))  # positions that count, of six
 SPAN = 6
-SEEDS_AT_ONCE = 200_000  # benchmark seeds that are sent to every executor together; more go in further passes
+SEEDS_AT_ONCE = 200_000  # benchmark seeds that are sent to every executor together, some 10 MB; more go in further passes
 
 
 def _word_hashes(text: str) -> Column:
@@ -38,14 +38,12 @@ def _seeds(words: Column) -> Column:
     return F.concat(*map(masked, MASKS))
 
 
-def _seeded(rows: DataFrame, key: str, text: str, words: str, at: str) -> DataFrame:
-    """One row per seed, with its position and the words of the whole text."""
-    hashed = rows.select(F.col(key).alias(key), _word_hashes(text).alias(words))
+def _seeded(hashed: DataFrame, words: str, at: str) -> DataFrame:
+    """One row per seed of a column of word hashes, with the seed's position; rows without a seed stay once."""
     # The outer form keeps Spark from testing the size of the seed array first, for which it would make it twice.
-    seeds = hashed.select(key, words, _seeds(F.col(words)).alias("_seeds"))
-    return seeds.select(key, words, F.posexplode_outer("_seeds").alias("_n", "seed")).select(
-        key, words, "seed", (F.col("_n") % (F.size(words) - SPAN + 1)).alias(at)
-    )
+    seeds = hashed.select("*", _seeds(F.col(words)).alias("_seeds"))
+    placed = seeds.select(*hashed.columns, F.posexplode_outer("_seeds").alias("_n", "seed"))
+    return placed.select(*hashed.columns, "seed", (F.col("_n") % (F.size(words) - SPAN + 1)).alias(at))
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text", similarity: float = 0.8, min_words: int = 10) -> DataFrame:
@@ -55,14 +53,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, text: str = "text"
     place. It may begin and end anywhere in the item, so an excerpt counts as well, but only with a word that is the same,
     or where the document or the item begins or ends. Of several stretches at one place the longest is given.
     """
-    items = _seeded(benchmark, "item_id", "text", "item", "item_at").distinct().checkpoint()
-    n = items.count()
-    passes = max(1, ceil(n / SEEDS_AT_ONCE))
-    own = _seeded(docs, "doc_id", text, "words", "word_at")
+    # Items are known by id and words, so rows that share an id stay apart. Their words are sent once, not with each seed.
+    items = benchmark.select("item_id", _word_hashes("text").alias("item")).distinct()
+    items = items.withColumn("_item", F.xxhash64("item_id", "item")).checkpoint()
+    n = items.agg(F.sum(F.greatest(F.size("item") - SPAN + 1, F.lit(0)))).first()[0] or 0
+    passes = max(1, ceil(n * len(MASKS) / SEEDS_AT_ONCE))
+    own = _seeded(docs.select("doc_id", _word_hashes(text).alias("words")), "words", "word_at")
     hits = None
     for k in range(passes):
-        part = items if passes == 1 else items.where(F.pmod(F.xxhash64("item_id", "seed"), F.lit(passes)) == k)
-        found = _verified(own.join(F.broadcast(part), "seed"), similarity, min_words)
+        part = items if passes == 1 else items.where(F.pmod("_item", F.lit(passes)) == k)
+        seeds = _seeded(part.drop("item_id"), "item", "item_at").select("seed", "_item", "item_at")
+        found = _verified(own.join(F.broadcast(seeds), "seed").join(F.broadcast(part), "_item"), similarity, min_words)
         hits = found if hits is None else hits.unionByName(found)
     best = F.max(F.struct("n_words", "similarity", (-F.col("start_word")).alias("_start")))
     return hits.groupBy("doc_id", "item_id", "_place").agg(best.alias("b")).select(

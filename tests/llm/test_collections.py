@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerflow.llm import decontaminate
 from ledgerflow.llm.decontaminate import benchmark_overlaps
 from ledgerflow.llm.graph import components, local_components
 from ledgerflow.llm.nearest import nearest
@@ -103,6 +104,20 @@ def test_excerpt_from_the_middle_of_an_item(spark):
     ]
 
 
+def test_benchmark_in_many_passes_with_repeated_rows_and_ids(spark, monkeypatch):
+    draw = random.Random(15)
+    words = lambda n: ["".join(draw.choices("abcdefghij", k=6)) for _ in range(n)]
+    texts = [words(40) for _ in range(12)]
+    frame = lambda rows, key: spark.createDataFrame([(i, " ".join(t)) for i, t in rows], f"{key} long, text string")
+    bench = frame([(i // 2, t) for i, t in enumerate(texts)] + [(0, texts[0]), (None, words(20) + texts[3])], "item_id")  # ids occur twice
+    docs = frame([(i, words(i) + t + words(3)) for i, t in enumerate(texts)] + [(5, words(5) + texts[5])], "doc_id")
+    want = sorted([(i, i // 2, i, 40) for i in range(12)] + [(3, -1, 0, 43)])  # the last lies over the whole beginning of its document
+    for at_once in (decontaminate.SEEDS_AT_ONCE, 100):
+        monkeypatch.setattr(decontaminate, "SEEDS_AT_ONCE", at_once)
+        got = benchmark_overlaps(docs, bench).collect()
+        assert sorted((r.doc_id, -1 if r.item_id is None else r.item_id, r.start_word, r.n_words) for r in got) == want
+
+
 def test_nearest_equals_brute_force_on_few_lists(spark):
     draw = np.random.default_rng(8)
     x = draw.normal(size=(600, 8)).astype(np.float32)
