@@ -164,5 +164,6 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
                     settle()
             yield pa.array(out, kind)
 
-    found = docs.withColumn("_language", identify(F.col(text)))
+    # Called nondeterministic, or Spark would run it once more for a filter on its result.
+    found = docs.withColumn("_language", identify.asNondeterministic()(F.col(text)))
     return found.withColumns({c: F.col(f"_language.{c}") for c in ("lang_pred", "score", "languages")}).drop("_language")

@@ -250,6 +250,22 @@ def _added(texts: list[str], base: list[list[tuple[str, int, int]]], tagger: Tag
     return out
 
 
+def _found(texts: list[str], tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
+    """All spans of each text by kind and start, with whether a pattern found them."""
+    base = [pattern_spans(t) for t in texts]
+    both = ([(*s, True) for s in own] + [(*s, False) for s in more] for own, more in zip(base, _added(texts, base, tagger)))
+    return [sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1])) for spans in both]
+
+
+def _covered(text: str | None, spans: list[tuple[str, int, int]]) -> str | None:
+    parts, at = [], 0
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if start >= at:
+            parts += [text[at:start], f"<{kind}>"]
+        at = max(at, end)
+    return "".join(parts) + text[at:] if spans else text
+
+
 def personal_data(text: Column | str, examples: list[str] | None = None) -> Column:
     """Spans of personal data by kind (in the order of KINDS) and start; `base` marks those that a pattern found."""
     tagger = Tagger(examples or EXAMPLES)
@@ -259,11 +275,7 @@ def personal_data(text: Column | str, examples: list[str] | None = None) -> Colu
     def find(column: pa.Array) -> pa.Array:
         out = []
         for first in range(0, len(column), 500):
-            texts = [t.as_py() or "" for t in column[first : first + 500]]
-            base = [pattern_spans(t) for t in texts]
-            for own, more in zip(base, _added(texts, base, tagger)):
-                spans = [(*s, True) for s in own] + [(*s, False) for s in more]
-                spans.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
+            for spans in _found([t.as_py() or "" for t in column[first : first + 500]], tagger):
                 out.append([dict(zip(("kind", "start", "end", "base"), s)) for s in spans])
         return pa.array(out, kind)
 
@@ -275,15 +287,22 @@ def redact(text: Column | str, spans: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def cover(texts: pa.Array, found: pa.Array) -> pa.Array:
+        rows = zip(texts, found)
+        return pa.array([_covered(t.as_py(), [(s["kind"], s["start"], s["end"]) for s in own.as_py() or []]) for t, own in rows], pa.string())
+
+    return cover(F.col(text) if isinstance(text, str) else text, F.col(spans) if isinstance(spans, str) else spans)
+
+
+def without_personal_data(text: Column | str, examples: list[str] | None = None) -> Column:
+    """The text with all personal data replaced, as `redact` does with the spans of `personal_data`, but in one pass."""
+    tagger = Tagger(examples or EXAMPLES)
+
+    @F.arrow_udf("string")
+    def clean(column: pa.Array) -> pa.Array:
         out = []
-        for text, own in zip(texts, found):
-            text, own = text.as_py(), sorted(own.as_py() or [], key=lambda s: (s["start"], -s["end"]))
-            parts, at = [], 0
-            for span in own:
-                if span["start"] >= at:
-                    parts += [text[at : span["start"]], f"<{span['kind']}>"]
-                at = max(at, span["end"])
-            out.append(text if not own else "".join(parts) + text[at:])
+        for first in range(0, len(column), 500):
+            texts = column[first : first + 500].to_pylist()
+            out += [_covered(t, [s[:3] for s in spans]) for t, spans in zip(texts, _found([t or "" for t in texts], tagger))]
         return pa.array(out, pa.string())
 
-    return cover(F.col(text) if isinstance(text, str) else text, F.col(spans) if isinstance(spans, str) else spans)
+    return clean(F.col(text) if isinstance(text, str) else text)

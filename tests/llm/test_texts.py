@@ -65,6 +65,7 @@ def test_tagger_adds_numbers_that_stand_too_close(spark, odd_docs):
         [],
     ]
     clean = odd_docs.select("text", pii.personal_data("text").alias("s")).select("text", "s", pii.redact("text", "s").alias("t")).collect()
+    assert [r.t for r in odd_docs.select(pii.without_personal_data("text").alias("t")).collect()] == [r.t for r in clean]
     assert all(r.s == [] and r.t == r.text for r in clean)
 
 
