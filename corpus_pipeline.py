@@ -12,10 +12,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm import pii
 from ledgerflow.llm.bpe import Tokenizer
 from ledgerflow.llm.decontaminate import benchmark_overlaps
 from ledgerflow.llm.language import UNKNOWN, fit_languages, identify_languages
-from ledgerflow.llm.pii import personal_data, redact
 from ledgerflow.llm.simhash import near_duplicates
 from ledgerflow.scratch import materialize
 
@@ -31,13 +31,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep exactly one row of each near-duplicate group: one with the smallest id, or without an id if none has any.
 
-    Rows are told apart by a number of their own, so a repeated row stays once, and a row without an id is not lost. The
-    numbered rows are stored, because numbers given twice could differ.
+    Rows are told apart by a digest of all their columns, so a row without an id is not lost. Rows that are equal in every
+    column share a digest; one of them stays. Only the digests of rows to drop or to thin out are stored, not the texts.
     """
-    rows = materialize(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("_row")))
+    content = F.to_json(F.struct("doc_id", "lang", "source", "n_chars", F.sha2("text", 256).alias("text")))
+    rows = docs.select(*COLUMNS, F.unhex(F.sha2(content, 256)).alias("_row"))
     keyed = rows.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("_key"))
-    kept = near_duplicates(keyed, "_key", words=4, max_bits=4).where("_key <=> component_id").select("_key._row")
-    return rows.join(kept, "_row", "left_semi").select(*COLUMNS)
+    found = near_duplicates(keyed, "_key", words=4, max_bits=4).select("_key._row", F.expr("_key <=> component_id").alias("first"))
+    marked = materialize(found.groupBy("_row", "first").agg(F.count("*").alias("n")).where("n > 1 or not first"))
+    repeated = rows.join(marked.where("first"), "_row", "left_semi").dropDuplicates(["_row"])
+    return rows.join(marked, "_row", "left_anti").unionByName(repeated).select(*COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +52,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind; every document stays."""
-    found = docs.select(*COLUMNS, personal_data("text").alias("_spans"))
-    return found.withColumn("text", redact("text", "_spans")).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return docs.select(*COLUMNS).withColumn("text", pii.without_personal_data("text")).withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def with_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
