@@ -175,6 +175,14 @@ def synthetic_outlier_batch(
     return synthetic_batch(spark, T.merchant_catalog(spark, folder), n, run_date, seed)
 
 
+def synthetic_like_received(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """Synthetic transactions with each received day's number of rows by category and amounts spread like the received ones."""
+    from ledgerflow.sources.synthetic import batch_like
+
+    catalog = T.merchant_catalog(spark, folder)
+    return batch_like(V.clean_transactions(T.incoming(spark, folder), catalog), catalog, seed)
+
+
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Per run date, rows arriving late, early or without a business date."""
     return V.arrival_lateness(T.incoming(spark, folder))

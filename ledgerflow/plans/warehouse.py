@@ -17,7 +17,7 @@ on a cluster must be a shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,21 +49,24 @@ _WRITE_OPTIONS = {
     }
 }
 
-_POSITIVE = 0x7FFFFFFFFFFFFFFF
+_IN_TASK = (1 << 33) - 1  # the bits of a row number that count within a task; the task's own number lies above them
 
 
-def fresh_ids(df: DataFrame, key: str, existing_ids: DataFrame, salt: str) -> DataFrame:
-    """Add ``id``: a positive 64-bit hash of ``key``, re-hashed once if it collides with a used id.
+def with_new_ids(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Store ``rows`` and add ``id``: the numbers that follow the largest id of ``log``, without gaps.
 
-    Hash ids need no global counter, so numbering never funnels rows
-    through one task.  The collision check is a join on id.
+    Each task that writes rows numbers its own, and a sum over the tasks gives each its range.  So ids are
+    unique by construction, no row is moved, and reading the result again gives the same ids.
     """
-    first = F.xxhash64(F.lit(salt), F.col(key)).bitwiseAND(F.lit(_POSITIVE))
-    second = F.xxhash64(F.lit(salt + "/2"), F.col(key)).bitwiseAND(F.lit(_POSITIVE))
-    used = existing_ids.select(F.col("id").alias("_used")).distinct().withColumn("_hit", F.lit(True))
-    with_first = df.withColumn("_id1", first)
-    j = with_first.join(used, with_first["_id1"] == used["_used"], "left")
-    return j.withColumn("id", F.when(F.col("_hit"), second).otherwise(F.col("_id1"))).drop("_id1", "_used", "_hit")
+    last = log.agg(F.greatest(F.max("id"), F.lit(0)).cast("long")).first()[0]
+    stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    stored = stored.withColumn("_task", F.shiftright("_row", 33))
+    earlier = Window.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = stored.groupBy("_task").agg(F.count("*").alias("_n"))
+    ranges = counts.select("_task", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    numbered = stored.join(F.broadcast(ranges), "_task")  # one row per task that wrote
+    place = F.col("_before") + F.col("_row").bitwiseAND(F.lit(_IN_TASK)) + 1
+    return numbered.withColumn("id", F.lit(last) + place).drop("_row", "_task", "_before")
 
 
 APPEND_ONLY = frozenset({"transactions", "anomalies"})
@@ -258,7 +261,7 @@ def upsert_dq_log(wh: Warehouse, rows: DataFrame) -> DataFrame:
     log = wh.read("dq_log")
     known = log.select("run_date", F.col("id").alias("_old_id"))
     j = rows.join(known, "run_date", "left")
-    j = fresh_ids(j, "run_date", log.select("id"), "dq_log")
+    j = with_new_ids(j, log)
     out = j.withColumn("id", F.coalesce(F.col("_old_id"), F.col("id"))).drop("_old_id")
     out = materialize(out.select(*wh.schema("dq_log").fieldNames()))
     wh.replace_partitions("dq_log", out)
@@ -274,7 +277,6 @@ def append_anomalies(wh: Warehouse, flagged: DataFrame, detected_at) -> DataFram
     log = wh.read("anomalies")
     new = flagged.select("tx_id", "user_id", "amount", "reason", detected_at.alias("detected_at"))
     new = new.join(log.select("tx_id"), "tx_id", "left_anti")
-    new = fresh_ids(new, "tx_id", log.select("id"), "anomaly")
-    new = materialize(new.select(*[c for c in wh.schema("anomalies").fieldNames() if c != "detected_date"]))
+    new = with_new_ids(new, log).select(*[c for c in wh.schema("anomalies").fieldNames() if c != "detected_date"])
     wh.append("anomalies", new)
     return new
