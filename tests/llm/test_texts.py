@@ -1,5 +1,6 @@
 """Operators on single texts, against brute force, exact round trips and held-out accuracy."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
-from ledgerflow.llm import bpe, pii, toxicity
+from ledgerflow.llm import bpe, pii, queries, toxicity
 from ledgerflow.llm.language import UNKNOWN, fit_languages, identify_languages
 from ledgerflow.llm.quality import rank_quality
 
@@ -69,6 +70,16 @@ def test_tagger_adds_numbers_that_stand_too_close(spark, odd_docs):
     assert all(r.s == [] and r.t == r.text for r in clean)
 
 
+def test_counts_and_digest_cover_what_the_patterns_found(spark, tmp_path):
+    # Made-up numbers: the tagger adds both cards of the first text and the phone of the second.
+    texts = ["paid 5500005555555559 4111111111111111 in may", "call +1 (843) 555-0172 170.106.47.218 now", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = queries.document_personal_data(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for r in got] == [(0, 0, 0, 0), (0, 1, 0, 0), (0, 0, 0, 0)]
+    assert [r.base_sha256 for r in got] == [hashlib.sha256(s).hexdigest() for s in (b"", b"ip:23:37", b"")]
+    assert [r.spans for r in got] == ["card:5:21,card:22:38", "ip:23:37,phone:5:22", ""]
+
+
 def test_languages(spark, odd_docs):
     rows = [("la maison est grande et le chat dort dans le jardin", "fr"), ("the house is large and the cat sleeps in the garden", "en")] * 3
     model = fit_languages(spark.createDataFrame(rows, "text string, lang string"))
