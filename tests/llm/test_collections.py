@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerflow.llm import decontaminate
+from ledgerflow.llm import nearest as nearest_module
 from ledgerflow.llm.decontaminate import benchmark_overlaps
 from ledgerflow.llm.graph import components, local_components
-from ledgerflow.llm.nearest import nearest
+from ledgerflow.llm.nearest import CentroidGraph, nearest
 from ledgerflow.llm.simhash import fingerprint_links, fingerprint_of, near_duplicates
 from ledgerflow.llm.substrings import without_repeats
 from ledgerflow.llm.url_lists import judge_captures
@@ -190,3 +191,32 @@ def test_matches_do_not_depend_on_how_captures_are_dealt_out(spark):
     want = {i: [t for t in [f"h{i % 40}.example"] if i % 40 == 5] + [f"h{i % 40}.example/a/{i % 7}"] * (i % 40 % 3 == 0 and i % 40 % 7 == i % 7) for i in range(3000)}
     for frame in (captures, captures.repartition(7), captures.repartition(5).unionByName(captures.limit(0))):
         assert {r.page_id: r.matched for r in judge_captures(frame, entries).collect()} == want
+
+
+def test_walk_finds_more_centroids_than_lie_around_its_entries():
+    points = np.random.default_rng(2).normal(size=(2048, 8))
+    graph = CentroidGraph.fit(points, 2048)
+    found, distance = graph.search(points[:5] + 0.01, 341)  # 16 entries have 272 neighbours
+    assert found.shape == (5, 341) and (np.diff(distance) >= 0).all()
+    for x, own in zip(points[:5] + 0.01, found):
+        true = ((graph.centroids - x) ** 2).sum(axis=1).argsort()[:341]
+        assert len(set(own)) == 341 and len(set(own) & set(true)) >= 0.95 * 341
+
+
+def test_nearest_on_many_shelves_and_long_lists(spark, monkeypatch):
+    draw = np.random.default_rng(9)
+    x = draw.normal(size=(3000, 6)).astype(np.float32)
+    x[100:900] = x[100]  # one common vector, whose list is spread over several shelves
+    for name, value in (("SMALL", 50), ("SHELF", 600)):
+        monkeypatch.setattr(nearest_module, name, value)
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    got = nearest(vectors, vectors.where("vec_id % 20 = 0"), top=10).orderBy("query_id", "rank").collect()
+    wide, hits = x.astype(float), 0
+    for q in range(0, 3000, 20):
+        score = sum(wide[:, k] * wide[q, k] for k in range(6))
+        score[q] = -np.inf
+        true = np.lexsort((np.arange(3000), -score))[:10].tolist()
+        own = [(r.vec_id, r.score) for r in got if r.query_id == q]
+        assert len(own) == 10 and all(s == score[i] for i, s in own)
+        hits += len({i for i, _ in own} & set(true))
+    assert hits >= 0.95 * 1500
