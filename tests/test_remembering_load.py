@@ -27,3 +27,14 @@ def test_ids_are_remembered_across_restarts(spark, scratch_dir):
         old = old.limit(0)  # later starts no longer look at the stored table
     found = spark.read.parquet(out).select(*S.CLEAN.fieldNames()).collect()
     assert sorted((r.tx_id, str(r.amount), r.ingest_seq) for r in found) == [("a", "2.00", 4), ("b", "7.00", 9), ("bad", "4.00", 12)]
+
+
+def test_ids_are_looked_up_by_spark_itself(spark, scratch_dir):
+    incoming(spark, [("a", 1, 3.0, "food", DAY, 5), ("old", 1, 9.0, "food", DAY, 6)]).write.parquet(f"{scratch_dir}/landing")
+    source = J.incoming_stream(spark, f"{scratch_dir}/landing")
+    old = stored(spark, [("old", 1, "5.00", "food")])
+    query = remembering_load_stream(source, catalog(spark), old, f"{scratch_dir}/out", f"{scratch_dir}/checkpoint")
+    J.drain(query)
+    kept = [op for progress in query.recentProgress for op in progress["stateOperators"]]
+    assert {op["operatorName"] for op in kept} == {"stateStoreSave"}  # not one call of Python for every id
+    assert kept[-1]["numRowsTotal"] == 2
