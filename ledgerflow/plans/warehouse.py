@@ -241,6 +241,20 @@ def insert_if_absent(wh: Warehouse, new_rows: DataFrame) -> DataFrame:
     return todo
 
 
+def insert_selected(wh: Warehouse, new_rows: DataFrame, resumed: bool) -> None:
+    """Append rows that were selected because their tx_id was not stored, once.
+
+    Right after the selection they are appended as they are.  A ``resumed``
+    load first leaves out what is stored by now.  That is little or nothing,
+    so only ids are compared and the rows stay where they are.
+    """
+    if resumed:
+        ids = new_rows.select("tx_id")
+        stored = materialize(ids.join(wh.read("transactions").select("tx_id"), "tx_id", "left_semi"))
+        new_rows = new_rows.join(stored, "tx_id", "left_anti").select(*new_rows.columns)
+    wh.append("transactions", new_rows)
+
+
 def upsert_summary(wh: Warehouse, new_rows: DataFrame, table: str = "daily_summary") -> DataFrame:
     """Merge summary rows keyed by (summary_date, category): new values win.
 

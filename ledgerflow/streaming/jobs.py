@@ -285,7 +285,7 @@ class LoadJob:
             marks.mark(batch_id, "select")
         rows = _read_or_empty(self.spark, path, _INSERTED)
         if "append" not in done:
-            W.insert_if_absent(self.wh, rows.select(*S.TRANSACTIONS.fieldNames()))
+            W.insert_selected(self.wh, rows.select(*S.TRANSACTIONS.fieldNames()), resumed="select" in done)
             marks.mark(batch_id, "append")
         if "totals" not in done:
             delta = rows.groupBy("tx_date", "category").agg(
@@ -376,7 +376,7 @@ class GatedLoadJob:
             decision.write.mode("overwrite").parquet(f"{self.root}/decisions/decided_turn={turn}")
             marks.mark(turn, "decide_select")
         new = _read_or_empty(self.spark, new_path, _INSERTED)
-        W.insert_if_absent(self.wh, new.select(*S.TRANSACTIONS.fieldNames()))
+        W.insert_selected(self.wh, new.select(*S.TRANSACTIONS.fieldNames()), resumed="decide_select" in done)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         marks = BatchMarks(self.spark, f"{self.root}/marks")

@@ -73,3 +73,15 @@ def test_filters_stay_small_in_small_files(spark, filled, scratch_dir):
     wh.append("transactions", stored(spark, [(str(i), 1, "1.00", "food") for i in range(50)]))
     [size] = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(wh.path("transactions")).select("length").collect()
     assert size.length < 40_000
+
+
+def test_selected_rows_are_compared_with_the_table_only_when_a_load_resumes(spark, scratch_dir):
+    wh = W.Warehouse(spark, scratch_dir)
+    rows = stored(spark, [("a", 1, "1.00", "food"), ("b", 1, "2.00", "food")])
+    ran = []
+    wh.read = lambda name, read=wh.read: ran.append(name) or read(name)
+    W.insert_selected(wh, rows.where("tx_id = 'a'"), resumed=False)
+    assert ran == []
+    W.insert_selected(wh, rows, resumed=True)
+    W.insert_selected(wh, rows, resumed=True)
+    assert sorted(r.tx_id for r in wh.read("transactions").collect()) == ["a", "b"]
