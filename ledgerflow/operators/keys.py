@@ -96,6 +96,13 @@ def ids_among(stored: DataFrame, ids: list[str]) -> DataFrame:
     return stored.where(reduce(or_, lists, F.lit(False))).select("tx_id")
 
 
+def _ids_fit(rows: DataFrame) -> tuple[int, bool]:
+    """How many tx_ids ``rows`` hold, and whether they measure less than the broadcast threshold."""
+    threshold = parse_size(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+    n, size = rows.agg(F.count("tx_id"), F.sum(F.octet_length("tx_id") + F.lit(_ENTRY_BYTES))).first()
+    return n, (size or 0) <= threshold
+
+
 def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows whose tx_id is not among the stored ones; ``rows`` and ``stored`` hold each tx_id once.
 
@@ -104,13 +111,14 @@ def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     broadcast to find the stored ones among them, and only those are taken away.  Larger sets use the plain anti-join.
     ``rows`` is read more than once, so it should be a stored table.
     """
-    threshold = parse_size(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
-    n, size = rows.agg(F.count("tx_id"), F.sum(F.octet_length("tx_id") + F.lit(_ENTRY_BYTES))).first()
+    n, fits = _ids_fit(rows)
     seen = stored.select("tx_id")
     if n <= FEW_IDS:
-        seen = F.broadcast(ids_among(stored, [r.tx_id for r in rows.select("tx_id").where("tx_id IS NOT NULL").collect()]))
-    elif size <= threshold:
+        seen = ids_among(stored, [r.tx_id for r in rows.select("tx_id").where("tx_id IS NOT NULL").collect()])
+    if n <= FEW_IDS or fits:
         seen = seen.join(F.broadcast(rows.select("tx_id")), "tx_id", "left_semi")
+    if n <= FEW_IDS:
+        seen = F.broadcast(seen)
     return rows.join(seen, "tx_id", "left_anti").select(*rows.columns)
 
 
@@ -120,7 +128,13 @@ def select_new_for_small_batch(
     order: tuple[str, ...] = ("ingest_seq",),
     load_hour: int = S.LOAD_HOUR_UTC,
 ) -> DataFrame:
-    """:func:`select_new_transactions` for a batch that may be small next to the stored table."""
+    """:func:`select_new_transactions` for a batch that may be small next to the stored table.
+
+    A large batch is reduced and compared in one shuffle by tx_id; a small one is stored in between, to look up its ids.
+    """
+    n, fits = _ids_fit(candidates)
+    if n > FEW_IDS and not fits:
+        return select_new_transactions(candidates, stored, order, load_hour)
     return not_stored(materialize(first_candidates(candidates, order, load_hour)), stored)
 
 

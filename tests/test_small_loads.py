@@ -85,3 +85,17 @@ def test_selected_rows_are_compared_with_the_table_only_when_a_load_resumes(spar
     W.insert_selected(wh, rows, resumed=True)
     W.insert_selected(wh, rows, resumed=True)
     assert sorted(r.tx_id for r in wh.read("transactions").collect()) == ["a", "b"]
+
+
+def test_a_large_batch_moves_its_rows_once(spark, filled, monkeypatch):
+    monkeypatch.setattr(K, "FEW_IDS", 0)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = filled.read("transactions").limit(50).select("*", F.lit(DAY).alias("run_date"), F.lit(1).alias("ingest_seq"))
+        new = K.select_new_for_small_batch(rows.unionByName(rows.withColumn("tx_id", F.concat("tx_id", F.lit("x")))).drop("ingested_at"), filled.read("transactions"))
+        plan = new._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(tx_id") == 2  # the batch and the stored ids
+        assert new.count() == 50
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
