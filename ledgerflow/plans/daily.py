@@ -185,7 +185,7 @@ def run_dates(
     step("stage", stage)
 
     # select, load: fix the rows to insert (saved, so a resumed load appends
-    # exactly the same set), then append those not stored yet.
+    # exactly the same set), then append them; a resumed load leaves out those stored by now.
     inserted_path = progress.table("inserted")
 
     def select_rows():
@@ -204,7 +204,7 @@ def run_dates(
         except AnalysisException:
             return spark.createDataFrame([], _INSERTED)
 
-    step("load", lambda: W.insert_if_absent(wh, inserted().select(*S.TRANSACTIONS.fieldNames())))
+    step("load", lambda: W.insert_selected(wh, inserted().select(*S.TRANSACTIONS.fieldNames()), resumed="select" in done))
 
     # publish: summary and anomalies of each completed date over the rows it sees.
     def publish():
