@@ -220,3 +220,28 @@ def test_nearest_on_many_shelves_and_long_lists(spark, monkeypatch):
         assert len(own) == 10 and all(s == score[i] for i, s in own)
         hits += len({i for i, _ in own} & set(true))
     assert hits >= 0.95 * 1500
+
+
+def test_finds_of_a_query_do_not_grow_with_the_shelves(spark, monkeypatch):
+    x = np.random.default_rng(10).normal(size=(6000, 6))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    search, results, finds = nearest_module._search_shelf, [], []
+    for small in (6000, 250):
+        found = spark.sparkContext.accumulator(0)
+
+        def counted(size, top, found=found):
+            run = search(size, top)
+
+            def count(asked, shelf):
+                out = run(asked, shelf)
+                found.add(len(out))
+                return out
+
+            return count
+
+        monkeypatch.setattr(nearest_module, "SMALL", small)
+        monkeypatch.setattr(nearest_module, "_search_shelf", counted)
+        results.append(sorted(map(tuple, nearest(vectors, vectors.where("vec_id % 20 = 0"), top=10).collect())))
+        finds.append(found.value)
+    assert results[0] == results[1] and len(results[0]) == 3000
+    assert finds[1] < 6 * finds[0]  # there are over 20 times as many shelves
