@@ -16,6 +16,7 @@ from ledgerflow.llm import pii
 from ledgerflow.llm.bpe import Tokenizer
 from ledgerflow.llm.decontaminate import benchmark_overlaps
 from ledgerflow.llm.language import UNKNOWN, fit_languages, identify_languages
+from ledgerflow.llm.sieve import sift
 from ledgerflow.llm.simhash import near_duplicates
 from ledgerflow.scratch import materialize
 
@@ -32,22 +33,26 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep exactly one row of each near-duplicate group: one with the smallest id, or without an id if none has any.
 
     Rows are told apart by a digest of all their columns, so a row without an id is not lost. Rows that are equal in every
-    column share a digest; one of them stays. Only the digests of rows to drop or to thin out are stored, not the texts.
+    column share a digest; one of them stays. Only the digests of rows to drop or to thin out are stored, not the texts, and
+    only rows that may be among them are moved.
     """
     content = F.to_json(F.struct("doc_id", "lang", "source", "n_chars", F.sha2("text", 256).alias("text")))
     rows = docs.select(*COLUMNS, F.unhex(F.sha2(content, 256)).alias("_row"))
     keyed = rows.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("_key"))
     found = near_duplicates(keyed, "_key", words=4, max_bits=4).select("_key._row", F.expr("_key <=> component_id").alias("first"))
     marked = materialize(found.groupBy("_row", "first").agg(F.count("*").alias("n")).where("n > 1 or not first"))
-    repeated = rows.join(marked.where("first"), "_row", "left_semi").dropDuplicates(["_row"])
-    return rows.join(marked, "_row", "left_anti").unionByName(repeated).select(*COLUMNS)
+    single, listed = sift(rows, marked, "_row")
+    listed = listed.dropDuplicates(["_row"]).join(marked.where("not first"), "_row", "left_anti")
+    return single.unionByName(listed.select(*single.columns)).select(*COLUMNS)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat a benchmark item or a part of it. They are known by their text, as ids can be missing."""
     named = docs.withColumn("_text", F.sha2("text", 256))
     found = benchmark_overlaps(named.select(F.col("_text").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return named.join(found.select(F.col("doc_id").alias("_text")).distinct(), "_text", "left_anti").select(*COLUMNS)
+    leaks = materialize(found.select(F.col("doc_id").alias("_text")).distinct())
+    clean, listed = sift(named, leaks, "_text")
+    return clean.unionByName(listed.join(leaks, "_text", "left_anti").select(*clean.columns)).select(*COLUMNS)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

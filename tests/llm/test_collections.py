@@ -13,6 +13,7 @@ from ledgerflow.llm import nearest as nearest_module
 from ledgerflow.llm.decontaminate import benchmark_overlaps
 from ledgerflow.llm.graph import components, local_components
 from ledgerflow.llm.nearest import CentroidGraph, nearest
+from ledgerflow.llm.sieve import sift
 from ledgerflow.llm.simhash import fingerprint_links, fingerprint_of, near_duplicates
 from ledgerflow.llm.substrings import without_repeats
 from ledgerflow.llm.url_lists import judge_captures
@@ -245,3 +246,34 @@ def test_finds_of_a_query_do_not_grow_with_the_shelves(spark, monkeypatch):
         finds.append(found.value)
     assert results[0] == results[1] and len(results[0]) == 3000
     assert finds[1] < 6 * finds[0]  # there are over 20 times as many shelves
+
+
+def test_few_rows_have_to_meet_the_keys(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 9, F.sha2(F.col("id").cast("string"), 256)).alias("name"), "id")
+    keys = rows.where("id % 10 = 3 and id > 9").select("name")
+    apart, listed = (sorted(r.id for r in part.collect()) for part in sift(rows, keys, "name"))
+    assert sorted(apart + listed) == list(range(20_000))
+    assert {i for i in range(10, 20_000) if i % 10 == 3} <= set(listed) and len(listed) < 4_000
+    apart, listed = sift(rows, keys.limit(0), "name")
+    assert apart.count() == 20_000 and listed.count() == 0
+
+
+def test_corpus_stages_do_not_shuffle_texts_that_stay(spark, tmp_path):
+    # Made-up documents: every tenth repeats the one before, and one is a benchmark item.
+    draw = random.Random(22)
+    texts = [" ".join("".join(draw.choices("abcdefghij", k=6)) for _ in range(30)) for _ in range(400)]
+    texts = [texts[i - 1] if i % 10 == 9 else t for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/docs")
+    spark.createDataFrame([(1, texts[0])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were too many rows to drop
+    try:
+        for stage, left in ((corpus_pipeline.one_of_each, {i for i in range(400) if i % 10 != 9}), (corpus_pipeline.without_benchmarks, set(range(1, 400)))):
+            kept = stage(spark, docs, str(tmp_path))
+            first = kept._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+            assert "Join LeftAnti" in first and "strategy=broadcast" in first
+            assert {r.doc_id for r in kept.collect()} == left
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
