@@ -129,8 +129,11 @@ def prepare(incoming: DataFrame, catalog: DataFrame, opts: RunOptions) -> DayBat
 
 
 def visible_rows(wh: W.Warehouse, inserted: DataFrame, completed: DataFrame) -> DataFrame:
-    """Stored rows each completed date d sees: tx_date = d, minus rows inserted by later run dates."""
-    stored = on_dates(wh.read("transactions"), completed)
+    """Stored rows each completed date d sees: tx_date = d, minus rows inserted by later run dates.
+
+    Only the columns that summaries and anomalies are made of.
+    """
+    stored = on_dates(wh.read("transactions"), completed).select("tx_id", "user_id", "amount", "category", "tx_date")
     later = on_dates(inserted, completed).where(F.col("run_date") > F.col("tx_date"))
     return stored.join(later.select("tx_id"), "tx_id", "left_anti")
 

@@ -112,7 +112,8 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def _own(self, name: str) -> DataFrame | None:
+    def written(self, name: str) -> DataFrame | None:
+        """The rows under the warehouse's own root, without those of ``base``; None while there are none."""
         try:
             df = self.spark.read.schema(self._file_schema(name)).parquet(self.path(name))
         except AnalysisException:
@@ -121,7 +122,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table's rows in schema order; an absent table reads as empty."""
-        own = self._own(name)
+        own = self.written(name)
         if name not in self.base:
             return own if own is not None else self.spark.createDataFrame([], self.schema(name))
         base = conform(self.base[name], self.schema(name), keyed=name not in APPEND_ONLY)
@@ -246,11 +247,13 @@ def insert_selected(wh: Warehouse, new_rows: DataFrame, resumed: bool) -> None:
 
     Right after the selection they are appended as they are.  A ``resumed``
     load first leaves out what is stored by now.  That is little or nothing,
-    so only ids are compared and the rows stay where they are.
+    so only ids are compared and the rows stay where they are.  The tables
+    that the warehouse builds on are read-only, so they hold none of them.
     """
-    if resumed:
+    own = wh.written("transactions") if resumed else None
+    if own is not None:
         ids = new_rows.select("tx_id")
-        stored = materialize(ids.join(wh.read("transactions").select("tx_id"), "tx_id", "left_semi"))
+        stored = materialize(ids.join(own.select("tx_id"), "tx_id", "left_semi"))
         new_rows = new_rows.join(stored, "tx_id", "left_anti").select(*new_rows.columns)
     wh.append("transactions", new_rows)
 

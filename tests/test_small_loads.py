@@ -87,6 +87,17 @@ def test_selected_rows_are_compared_with_the_table_only_when_a_load_resumes(spar
     assert sorted(r.tx_id for r in wh.read("transactions").collect()) == ["a", "b"]
 
 
+def test_a_resumed_load_reads_no_ids_of_read_only_tables(spark, scratch_dir):
+    wh = W.Warehouse(spark, scratch_dir, {"transactions": stored(spark, [("old", 1, "1.00", "food")])})
+    rows = stored(spark, [("a", 1, "1.00", "food"), ("b", 1, "2.00", "food")])
+    ran = []
+    wh.read = lambda name, read=wh.read: ran.append(name) or read(name)
+    W.insert_selected(wh, rows.where("tx_id = 'a'"), resumed=True)
+    W.insert_selected(wh, rows, resumed=True)
+    assert ran == []
+    assert sorted(r.tx_id for r in wh.read("transactions").collect()) == ["a", "b", "old"]
+
+
 def test_a_large_batch_moves_its_rows_once(spark, filled, monkeypatch):
     monkeypatch.setattr(K, "FEW_IDS", 0)
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
