@@ -59,7 +59,7 @@ def reason_text(category: Column, z_score: Column, amount: Column, avg: Column)
     )
 
 
-def _scored(rows: DataFrame, null_safe: bool) -> DataFrame:
+def _scored(rows: DataFrame, null_safe: bool, how: str = "inner") -> DataFrame:
     keys = ["tx_date", "category"]
     stats = materialize(
         _stats(rows, keys).select(
@@ -74,7 +74,7 @@ def _scored(rows: DataFrame, null_safe: bool) -> DataFrame:
         cond = rows["tx_date"].eqNullSafe(stats["_s_date"]) & rows["category"].eqNullSafe(stats["_s_cat"])
     else:
         cond = (rows["tx_date"] == stats["_s_date"]) & (rows["category"] == stats["_s_cat"])
-    return rows.join(stats, cond, "inner").withColumn(
+    return rows.join(stats, cond, how).withColumn(
         "_z", _zscore(F.col("amount"), F.col("mean_amount"), F.col("std_amount"))
     )
 
@@ -123,8 +123,12 @@ def zscore_anomalies_window(rows: DataFrame, threshold: float = S.Z_THRESHOLD, b
 def alert_status(dates: DataFrame, anomalies: DataFrame, threshold: int = S.ALERT_THRESHOLD) -> DataFrame:
     """Anomaly count per date (0 when none) and 'ALERT' when it exceeds ``threshold``."""
     counts = anomalies.groupBy("tx_date").agg(F.count(F.lit(1)).alias("anomaly_count"))
+    return _with_status(dates.select("tx_date").distinct().join(counts, "tx_date", "left"), threshold)
+
+
+def _with_status(counts: DataFrame, threshold: int) -> DataFrame:
     n = F.coalesce(F.col("anomaly_count"), F.lit(0)).cast("long")
-    return dates.select("tx_date").distinct().join(counts, "tx_date", "left").select(
+    return counts.select(
         "tx_date",
         n.alias("anomaly_count"),
         F.when(n > threshold, F.lit("ALERT")).otherwise(F.lit("OK")).alias("status"),
@@ -132,8 +136,12 @@ def alert_status(dates: DataFrame, anomalies: DataFrame, threshold: int = S.ALER
 
 
 def stored_alert_status(tx: DataFrame, threshold: int = S.ALERT_THRESHOLD, z: float = S.Z_THRESHOLD) -> DataFrame:
-    """Alert status of every stored transaction date."""
-    return alert_status(tx.select("tx_date"), zscore_anomalies(tx, z), threshold)
+    """Alert status of every stored transaction date.
+
+    Dates and anomalies are counted in one pass over the scored rows; rows without a category have no score.
+    """
+    scored = _scored(tx.select("tx_date", "category", "amount"), null_safe=False, how="left")
+    return _with_status(scored.groupBy("tx_date").agg(F.count_if(F.col("_z") > F.lit(z)).alias("anomaly_count")), threshold)
 
 
 def recent_anomalies(log: DataFrame, as_of, days: int = S.TRAILING_DAYS, limit: int = 20) -> DataFrame:

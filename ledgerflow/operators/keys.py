@@ -97,8 +97,14 @@ def ids_among(stored: DataFrame, ids: list[str]) -> DataFrame:
 
 
 def _ids_fit(rows: DataFrame) -> tuple[int, bool]:
-    """How many tx_ids ``rows`` hold, and whether they measure less than the broadcast threshold."""
+    """How many tx_ids ``rows`` hold, and whether they measure less than the broadcast threshold.
+
+    Ids that are too many to fit, however short, are not counted further: reading stops as soon as that is known.
+    """
     threshold = parse_size(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760"))
+    most = max(threshold // _ENTRY_BYTES, FEW_IDS)
+    if rows.where("tx_id IS NOT NULL").select(F.lit(1)).offset(most).limit(1).collect():
+        return most + 1, False
     n, size = rows.agg(F.count("tx_id"), F.sum(F.octet_length("tx_id") + F.lit(_ENTRY_BYTES))).first()
     return n, (size or 0) <= threshold
 

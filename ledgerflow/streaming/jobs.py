@@ -187,7 +187,8 @@ class BatchMarks:
         return {r.step for r in marks.where(F.col("batch_id") == batch_id).collect()}
 
     def mark(self, batch_id: int, step: str) -> None:
-        self.spark.createDataFrame([(batch_id, step)], _MARKS).coalesce(1).write.mode("append").parquet(self.path)
+        mark = self.spark.range(0, 1, 1, 1).select(F.lit(batch_id).cast("long").alias("batch_id"), F.lit(step).alias("step"))
+        mark.write.mode("append").parquet(self.path)
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -276,9 +277,9 @@ class LoadJob:
         """Load one micro-batch: insert new ids (first arrival wins), then update monitors."""
         marks = BatchMarks(self.spark, f"{self.root}/marks")
         done = marks.done(batch_id)
-        path = f"{self.root}/inserted/batch_id={batch_id}"
+        path, totals = f"{self.root}/inserted/batch_id={batch_id}", f"{self.root}/totals/batch_id={batch_id}"
         if "select" not in done:
-            clean = V.clean_columns(V.with_issues(batch, self.catalog).where(V.is_clean()))
+            clean = V.clean_transactions(batch, self.catalog)
             candidates = clean.where(F.col("user_id").isNotNull() & F.col("tx_date").isNotNull())
             new = K.select_new_for_small_batch(candidates, self.wh.read("transactions"))
             new.write.mode("overwrite").parquet(path)
@@ -292,12 +293,11 @@ class LoadJob:
                 F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("tx_count"),
                 F.max("amount").alias("max_amount"),
             )
-            delta.select(*[F.col(f.name).cast(f.dataType) for f in _TOTALS.fields]).write.mode("overwrite").parquet(
-                f"{self.root}/totals/batch_id={batch_id}"
-            )
+            delta.select(*[F.col(f.name).cast(f.dataType) for f in _TOTALS.fields]).write.mode("overwrite").parquet(totals)
             marks.mark(batch_id, "totals")
         if "alerts" not in done:
-            self._write_alerts(on_dates(self.wh.read("transactions"), rows.select("tx_date")))
+            touched = _read_or_empty(self.spark, totals, _TOTALS).select("tx_date")  # a few rows a date
+            self._write_alerts(on_dates(self.wh.read("transactions"), touched))
             marks.mark(batch_id, "alerts")
 
     def start(self, source: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow import schema as S
+from ledgerflow.operators import anomalies as A
 from ledgerflow.operators import keys as K
+from ledgerflow.operators import validation as V
 from ledgerflow.plans import warehouse as W
 from ledgerflow.scratch import materialize
 
@@ -110,3 +112,40 @@ def test_a_large_batch_moves_its_rows_once(spark, filled, monkeypatch):
         assert new.count() == 50
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_a_large_batch_is_not_counted_to_its_end(spark, monkeypatch):
+    late = F.when(F.col("id") >= 3000, F.raise_error(F.lit("read too far"))).otherwise(F.col("id").cast("string"))
+    rows = spark.range(0, 6000, 1, 2).select(late.alias("tx_id"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert K._ids_fit(rows) == (K.FEW_IDS + 1, False)
+        assert K._ids_fit(spark.range(5).select(F.col("id").cast("string").alias("tx_id"))) == (5, False)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_clean_rows_are_those_without_issues(spark):
+    amounts = [1.0, 0.004, -1.0, float("nan"), 1e12, None]
+    rows = [(i, a, c, m) for i in ("a", "", " ", None) for a in amounts for c in ("food", "Food", None) for m in ("m", None)]
+    incoming = spark.createDataFrame(rows, "tx_id string, amount double, category string, merchant string").select(
+        "*", F.lit(1).alias("user_id"), F.lit(None).cast("string").alias("currency"), F.lit(DAY).alias("tx_date"),
+        F.lit(DAY).alias("run_date"), F.monotonically_increasing_id().alias("ingest_seq"),
+    )
+    catalog = spark.createDataFrame([("m", "food"), ("n", "food"), ("o", None)], "merchant string, category string")
+    want = V.clean_columns(V.with_issues(incoming, catalog).where(V.is_clean()))
+    got = V.clean_transactions(incoming, catalog)
+    assert got.schema == want.schema
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() == 4
+
+
+def test_alert_status_counts_dates_and_anomalies_in_one_pass(spark, filled):
+    rows = filled.read("transactions")
+    plan = A.stored_alert_status(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2  # the rows and their statistics
+    odd = [("x", 1, "100.00", "food"), *((f"f{i}", 1, "10.00", "food") for i in range(9)), ("no category", 1, "1.00", None, dt.date(1999, 1, 1))]
+    rows = rows.unionByName(stored(spark, odd))
+    status = sorted(map(tuple, A.stored_alert_status(rows, threshold=0).collect()))
+    assert status == sorted(map(tuple, A.alert_status(rows, A.zscore_anomalies(rows), threshold=0).collect()))
+    assert status[:2] == [(dt.date(1999, 1, 1), 0, "OK"), (DAY, 1, "ALERT")]
